@@ -71,6 +71,11 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     return (F.unix_micros(col(later)) - F.unix_micros(col(earlier))) / F.lit(float(MICROS_PER_SECOND))
 
 
+def ts_from_micros(us: int | None) -> Column:
+    """A timestamp literal from microseconds since the epoch (null for None)."""
+    return F.timestamp_micros(F.lit(us).cast("long"))
+
+
 def report_line(key: Column | str, size: Column | str) -> Column:
     """The group report line: key and size, no window."""
     return F.format_string("Entry with key %s has %d elements.", col(key), col(size))

@@ -21,10 +21,37 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for reuse by later jobs.
+
+    With a checkpoint folder set on the session (``spark.checkpoint.dir`` or
+    ``setCheckpointDir``), the rows are written there and the lineage is cut, so a lost
+    executor costs no recomputation. Otherwise the rows are cached and a lost block is
+    recomputed from its lineage.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    cached = df.cache()
+    cached.count()
+    return cached
+
+
+def latest_micros(df: DataFrame, ts_col: str) -> int | None:
+    """The largest value of a timestamp column, as microseconds since the epoch (one value)."""
+    return df.agg(F.max(F.unix_micros(F.col(ts_col)))).first()[0]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` for a shuffle join.
+
+    The side is cached while it is counted, so the check does not compute it twice.
+    """
+    cached = df.cache()
+    n = cached.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
 
 
 def interval_lookup(
@@ -53,13 +80,13 @@ def interval_lookup(
     payload = list(payload)
     iv = intervals.select(*keys, F.col(lo).alias("_lo"), F.col(hi).alias("_hi"), *payload)
     stats = iv.groupBy(*keys).agg(
-        F.min(F.coalesce("_lo", F.col("_hi") - 1)).alias("_base"),
+        F.coalesce(F.min(F.coalesce("_lo", F.col("_hi") - 1)), F.lit(0).cast("long")).alias("_base"),
         F.max(F.coalesce(F.col("_hi") - 1, "_lo")).alias("_top"),
         F.count(F.lit(1)).alias("_n"),
         F.max(F.col("_lo").isNull()).alias("_open_lo"),
         F.max(F.col("_hi").isNull()).alias("_open_hi"),
     )
-    stats = stats.withColumn(
+    stats = stats.withColumn("_top", F.coalesce("_top", "_base")).withColumn(
         "_width",
         F.greatest(F.lit(1).cast("long"), F.ceil((F.col("_top") - F.col("_base") + 1) / F.col("_n"))),
     )

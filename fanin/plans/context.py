@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanin.operators import discovery, records, registry
+from fanin.operators.joins import materialize
 from fanin.sources.tables import archive
 
 
@@ -56,7 +57,9 @@ class Replay:
     def descriptors(self) -> DataFrame:
         """(topic, partition, discovered_at, start_offset, source)."""
         commits = None if self.policy == discovery.EARLIEST else self.tables.committed_offsets()
-        return discovery.discover(self.registry, self.partition_meta, commits, self.group_id, self.policy)
+        return materialize(
+            discovery.discover(self.registry, self.partition_meta, commits, self.group_id, self.policy)
+        )
 
     # records --------------------------------------------------------------------
     def raw(self, *columns: str) -> DataFrame:

@@ -50,6 +50,30 @@ SELECT topic || '_' || CAST("partition" AS VARCHAR) AS group_key,
 FROM records WHERE tt = 0 AND ts IS NOT NULL GROUP BY ALL
 """
 
+# The record log with the broker schema, each (topic, partition, offset) once.
+MULTI_TOPIC_READ_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", timestampType FROM topic_records
+"""
+
+# Each record once with its key, topic + '_' + partition.
+KEYED_RECORDS_SQL = """
+SELECT DISTINCT topic, "partition", "offset", topic || '_' || CAST("partition" AS VARCHAR) AS group_key
+FROM topic_records
+"""
+
+# Records stamped at create time, each once, with their event time.
+EVENT_TIME_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "timestamp" AS event_ts
+FROM topic_records WHERE timestampType = 0 AND "timestamp" IS NOT NULL
+"""
+
+# Each valid record's one-second window.
+TUMBLING_WINDOWS_SQL = """
+SELECT DISTINCT topic, "partition", "offset", date_trunc('second', "timestamp") AS window_start,
+       date_trunc('second', "timestamp") + INTERVAL 1 SECOND AS window_end
+FROM topic_records WHERE timestampType = 0 AND "timestamp" IS NOT NULL
+"""
+
 # Admitted records: discovered partitions from their start offset on.
 ADMIT_RECORDS_SQL = with_ctes(
     REPLAY_CTES,

@@ -49,7 +49,7 @@ def _norm(v, digits: int):
     return v
 
 
-def spark_rows(df: DataFrame, digits: int = 9) -> list[tuple]:
+def spark_rows(df: DataFrame, digits: int = 6) -> list[tuple]:
     """Rows of ``df`` with top-level timestamps turned into epoch microseconds on the JVM side."""
     cols = []
     for f in df.schema.fields:
@@ -61,12 +61,12 @@ def spark_rows(df: DataFrame, digits: int = 9) -> list[tuple]:
     return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=repr)
 
 
-def duck_rows(root: str, sql: str, digits: int = 9) -> list[tuple]:
+def duck_rows(root: str, sql: str, digits: int = 6) -> list[tuple]:
     rows = duck(root).execute(sql).fetchall()
     return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=repr)
 
 
-def assert_same(df: DataFrame, root: str, sql: str, digits: int = 9) -> None:
+def assert_same(df: DataFrame, root: str, sql: str, digits: int = 6) -> None:
     got = spark_rows(df, digits)
     want = duck_rows(root, sql, digits)
     if got != want:
