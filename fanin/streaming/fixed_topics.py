@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanin.functions.columns import group_key, has_event_time
+from fanin.operators.joins import bounded_broadcast
 from fanin.session import run_dir
 from fanin.sources.streams import record_stream
 from fanin.sources.tables import archive
@@ -24,15 +25,23 @@ DEFAULT_DELAY = "10 seconds"
 WINDOW = "1 second"
 
 
-def windowed_counts(records: DataFrame, topics: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def windowed_counts(
+    records: DataFrame, topics: DataFrame, delay: str = DEFAULT_DELAY, dedupe: bool = True
+) -> DataFrame:
     """Streaming counts per key and one-second window for the topics listed in ``topics``.
 
     ``topics`` is a static DataFrame with a ``topic`` column; it is broadcast into a
     stream-static semi-join, so it should be small (a list of topic names).
+
+    With ``dedupe`` a retried copy of a record counts once; the deduplication drops a
+    record whose own event time is behind the watermark, which is stricter than the
+    aggregation's rule (the window's end behind the watermark).
     """
-    chosen = records.join(F.broadcast(topics.select("topic").distinct()), "topic", "left_semi")
+    chosen = records.join(bounded_broadcast(topics.select("topic").distinct()), "topic", "left_semi")
     valid = chosen.where(has_event_time()).withColumn("event_ts", F.col("timestamp"))
-    once = valid.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    once = valid.withWatermark("event_ts", delay)
+    if dedupe:
+        once = once.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
     counts = once.groupBy("topic", "partition", F.window("event_ts", WINDOW).alias("w")).agg(
         F.count(F.lit(1)).alias("n_records")
     )
