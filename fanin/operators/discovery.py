@@ -34,8 +34,13 @@ def partition_listing(partition_meta: DataFrame) -> DataFrame:
 
 def expand_partitions(registry: DataFrame, partition_meta: DataFrame) -> DataFrame:
     """One row per (valid registry row, partition of the topic it names) at the same poll."""
+    return expand_listing(registry, partition_listing(partition_meta))
+
+
+def expand_listing(registry: DataFrame, listing: DataFrame) -> DataFrame:
+    """As ``expand_partitions``, from an already built partition listing."""
     reg = registry_topics(registry).select("poll_ts", F.col("topic_name").alias("topic"))
-    listing = partition_listing(partition_meta).select("poll_ts", "topic", "partition", "end_offset")
+    listing = listing.select("poll_ts", "topic", "partition", "end_offset")
     return reg.join(listing, ["poll_ts", "topic"]).select("poll_ts", "topic", "partition", "end_offset")
 
 
@@ -81,11 +86,16 @@ def start_offsets(
     committed_offsets: DataFrame | None,
     group_id: str = DEFAULT_GROUP_ID,
     policy: str = LATEST,
+    listed: bool = False,
 ) -> DataFrame:
-    """Add ``start_offset`` and its ``source`` ('committed' or 'reset') to new descriptors."""
+    """Add ``start_offset`` and its ``source`` ('committed' or 'reset') to new descriptors.
+
+    ``partition_meta`` is the raw snapshot table, or the partition listing when ``listed``.
+    """
     if policy not in (LATEST, EARLIEST):
         raise ValueError(f"policy must be {LATEST!r} or {EARLIEST!r}, got {policy!r}")
-    ends = partition_listing(partition_meta).select(
+    listing = partition_meta if listed else partition_listing(partition_meta)
+    ends = listing.select(
         F.col("poll_ts").alias("discovered_at"), "topic", "partition", F.col("end_offset").alias("_end")
     )
     d = discovered.join(ends, ["topic", "partition", "discovered_at"], "left")

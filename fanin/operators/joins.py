@@ -29,9 +29,12 @@ def materialize(df: DataFrame) -> DataFrame:
     executor costs no recomputation. Otherwise the rows are cached and a lost block is
     recomputed from its lineage.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
     cached = df.cache()
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        # the write reads the cached rows instead of computing them a second time
+        saved = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return saved
     cached.count()
     return cached
 
@@ -74,52 +77,68 @@ def interval_lookup(
 
     Each key's span is cut into about as many buckets as it has intervals; every
     interval is listed under the buckets it covers, and a row probes only its own
-    bucket. The bucket table is broadcast when its row count is within bounds.
+    bucket. The bucket table is broadcast when its row count is within bounds. With
+    no keys the span statistics are one row, read once as literals.
     """
     keys = list(keys)
     payload = list(payload)
-    iv = intervals.select(*keys, F.col(lo).alias("_lo"), F.col(hi).alias("_hi"), *payload)
+    iv = intervals.select(*keys, F.col(lo).alias("_lo"), F.col(hi).alias("_hi"), *payload).cache()
     stats = iv.groupBy(*keys).agg(
         F.coalesce(F.min(F.coalesce("_lo", F.col("_hi") - 1)), F.lit(0).cast("long")).alias("_base"),
         F.max(F.coalesce(F.col("_hi") - 1, "_lo")).alias("_top"),
         F.count(F.lit(1)).alias("_n"),
-        F.max(F.col("_lo").isNull()).alias("_open_lo"),
-        F.max(F.col("_hi").isNull()).alias("_open_hi"),
+        F.coalesce(F.max(F.col("_lo").isNull()), F.lit(False)).alias("_open_lo"),
+        F.coalesce(F.max(F.col("_hi").isNull()), F.lit(False)).alias("_open_hi"),
     )
     stats = stats.withColumn("_top", F.coalesce("_top", "_base")).withColumn(
         "_width",
-        F.greatest(F.lit(1).cast("long"), F.ceil((F.col("_top") - F.col("_base") + 1) / F.col("_n"))),
+        F.greatest(F.lit(1).cast("long"), F.ceil((F.col("_top") - F.col("_base") + 1) / F.greatest(F.col("_n"), F.lit(1)))),
     )
-    stats = bounded_broadcast(stats, max_broadcast_rows)
+    stat_cols = ["_base", "_top", "_open_lo", "_open_hi", "_width"]
+    if keys:
+        stats = bounded_broadcast(stats.select(*keys, *stat_cols), max_broadcast_rows)
+
+        def with_stats(df: DataFrame, how_: str) -> DataFrame:
+            return df.join(stats, keys, how_)
+
+        def stat(name: str) -> Column:
+            return F.col(name)
+
+    else:
+        row = stats.select(*stat_cols).first()
+        values = dict(zip(stat_cols, row)) if row is not None else dict.fromkeys(stat_cols)
+
+        def with_stats(df: DataFrame, how_: str) -> DataFrame:
+            return df
+
+        def stat(name: str) -> Column:
+            return F.lit(values[name])
 
     def bucket_of(v: Column) -> Column:
-        return F.floor((v - F.col("_base")) / F.col("_width")).cast("long")
+        return F.floor((v - stat("_base")) / stat("_width")).cast("long")
 
-    exploded = (
-        iv.join(stats, keys) if keys else iv.join(stats)
-    ).select(
+    exploded = with_stats(iv, "inner").select(
         *keys,
         *payload,
-        F.coalesce("_lo", "_base").alias("_lo"),
-        F.coalesce("_hi", F.col("_top") + 1).alias("_hi"),
+        F.coalesce(F.col("_lo"), stat("_base")).alias("_lo"),
+        F.coalesce(F.col("_hi"), stat("_top") + 1).alias("_hi"),
         F.explode(
             F.sequence(
-                bucket_of(F.coalesce("_lo", "_base")),
-                bucket_of(F.coalesce(F.col("_hi") - 1, "_top")),
+                bucket_of(F.coalesce(F.col("_lo"), stat("_base"))),
+                bucket_of(F.coalesce(F.col("_hi") - 1, stat("_top"))),
             )
         ).alias("_bucket"),
     )
     exploded = bounded_broadcast(exploded, max_broadcast_rows)
 
-    probe = left.withColumn("_v", value.cast("long"))
-    probe = (probe.join(stats, keys, "left") if keys else probe.join(stats, how="left"))
+    probe = with_stats(left.withColumn("_v", value.cast("long")), "left")
     clamped = (
-        F.when(F.col("_v") < F.col("_base"), F.when(F.col("_open_lo"), F.col("_base")))
-        .when(F.col("_v") > F.col("_top"), F.when(F.col("_open_hi"), F.col("_top")))
+        F.when(F.col("_v") < stat("_base"), F.when(stat("_open_lo"), stat("_base")))
+        .when(F.col("_v") > stat("_top"), F.when(stat("_open_hi"), stat("_top")))
         .otherwise(F.col("_v"))
     )
     probe = probe.withColumn("_v", clamped).withColumn("_bucket", bucket_of(F.col("_v")))
-    probe = probe.drop("_base", "_top", "_n", "_open_lo", "_open_hi", "_width")
+    probe = probe.select(*left.columns, "_v", "_bucket")
 
     p, e = probe.alias("_p"), exploded.alias("_e")
     cond = [F.col(f"_p.{k}") == F.col(f"_e.{k}") for k in keys]

@@ -39,11 +39,13 @@ class Replay:
 
     @cached_property
     def partition_meta(self) -> DataFrame:
-        return self.tables.partition_meta()
+        """Partition metadata snapshots; a fixed-size table, kept in memory for the job."""
+        return self.tables.partition_meta().cache()
 
     @cached_property
     def listing(self) -> DataFrame:
-        return discovery.partition_listing(self.partition_meta)
+        """Available partitions per poll; kept in memory, as most steps start from it."""
+        return discovery.partition_listing(self.partition_meta).cache()
 
     @cached_property
     def valid_registry(self) -> DataFrame:
@@ -51,14 +53,15 @@ class Replay:
 
     @cached_property
     def expanded(self) -> DataFrame:
-        return discovery.expand_partitions(self.registry, self.partition_meta)
+        return discovery.expand_listing(self.registry, self.listing)
 
     @cached_property
     def descriptors(self) -> DataFrame:
         """(topic, partition, discovered_at, start_offset, source)."""
         commits = None if self.policy == discovery.EARLIEST else self.tables.committed_offsets()
+        found = discovery.new_descriptors(self.expanded)
         return materialize(
-            discovery.discover(self.registry, self.partition_meta, commits, self.group_id, self.policy)
+            discovery.start_offsets(found, self.listing, commits, self.group_id, self.policy, listed=True)
         )
 
     # records --------------------------------------------------------------------

@@ -200,7 +200,7 @@ class StreamReplay(Replay):
     @cached_property
     def polls(self) -> DataFrame:
         """Poll times of the metadata snapshots, with their order ``i``."""
-        return materialize(prog.indexed_polls(self.partition_meta))
+        return materialize(prog.indexed_polls(self.partition_meta.select("poll_ts")))
 
     @cached_property
     def arrivals_all(self) -> DataFrame:
