@@ -22,6 +22,13 @@ _EDGE_SPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
 
 REGISTRY_SCAN_SQL = "SELECT poll_ts, topic_name FROM topic_registry"
 
+# Polls whose registry read fails because a row has a null topic_name.
+FAILED_REGISTRY_POLLS_SQL = """
+SELECT poll_ts, count(*) AS n_rows, count(*) FILTER (WHERE topic_name IS NULL) AS n_null_names,
+       'null topic_name' AS reason
+FROM topic_registry GROUP BY poll_ts HAVING count(*) FILTER (WHERE topic_name IS NULL) > 0
+"""
+
 REGISTRY_LIMIT_SQL = REGISTRY_SCAN_SQL
 
 REGISTRY_TOPICS_SQL = with_ctes(REPLAY_CTES, body="SELECT poll_ts, topic_name FROM valid_registry")

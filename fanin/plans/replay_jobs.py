@@ -67,6 +67,13 @@ SELECT DISTINCT topic, "partition", "offset", "timestamp" AS event_ts
 FROM topic_records WHERE timestampType = 0 AND "timestamp" IS NOT NULL
 """
 
+# Records of the whole log without a usable event time, each once, with the reason.
+EVENT_TIME_REJECTS_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "timestamp", timestampType,
+       CASE WHEN "timestamp" IS NULL THEN 'no_timestamp' ELSE 'not_create_time' END AS reason
+FROM topic_records WHERE NOT (timestampType = 0 AND "timestamp" IS NOT NULL)
+"""
+
 # Each valid record's one-second window.
 TUMBLING_WINDOWS_SQL = """
 SELECT DISTINCT topic, "partition", "offset", date_trunc('second', "timestamp") AS window_start,
