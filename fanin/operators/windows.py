@@ -52,7 +52,8 @@ def window_groups(events: DataFrame, ts: str = "event_ts", size_micros: int = MI
     """Whole records per (group_key, window), as (offset, key, value, event_ts) in offset order.
 
     A group holds one partition's records of one window, so its size is bounded by
-    the partition's throughput over the window length. Input must hold each record once.
+    the partition's throughput over the window length. Copies of a record are equal,
+    so they are dropped inside the group: one shuffle both groups and deduplicates.
     """
     rec = F.struct(
         F.col("offset"),
@@ -63,7 +64,7 @@ def window_groups(events: DataFrame, ts: str = "event_ts", size_micros: int = MI
     g = (
         events.withColumn("window_start", window_start(ts, size_micros))
         .groupBy("topic", "partition", "window_start")
-        .agg(F.sort_array(F.collect_list(rec)).alias("records"))
+        .agg(F.sort_array(F.array_distinct(F.collect_list(rec))).alias("records"))
     )
     return g.select(
         group_key().alias("group_key"),

@@ -248,8 +248,7 @@ def rejected_records(spark: SparkSession, root: str) -> DataFrame:
 
 def window_groups(spark: SparkSession, root: str) -> DataFrame:
     r = Replay(spark, root)
-    counted = rec.distinct_records(r.counted("key", "value"))
-    return win.window_groups(counted)
+    return win.window_groups(r.counted("key", "value"))
 
 
 def topic_minute_counts(spark: SparkSession, root: str) -> DataFrame:
