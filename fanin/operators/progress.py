@@ -70,15 +70,25 @@ def indexed_polls(polls: DataFrame) -> DataFrame:
     return order_index(polls.select("poll_ts").distinct(), "poll_ts", "i")
 
 
-def poll_grid(descriptors: DataFrame, polls_i: DataFrame) -> DataFrame:
-    """One row per (descriptor, poll at or after its discovery): the progress state table."""
+def poll_grid(descriptors: DataFrame, polls_i: DataFrame, carried: bool = False) -> DataFrame:
+    """One row per (descriptor, poll at or after its discovery): the progress state table.
+
+    With ``carried`` the polls are a later stretch of the job: descriptors discovered
+    before its first poll take part from that poll on.
+    """
     last = polls_i.agg(F.max("i")).first()[0]
     if last is None:
         return descriptors.select("topic", "partition", "discovered_at").withColumn(
             "poll_ts", F.col("discovered_at")
         ).withColumn("i", F.lit(0).cast("long")).where(F.lit(False))
     start = polls_i.select(F.col("poll_ts").alias("discovered_at"), F.col("i").alias("_i0"))
-    spans = descriptors.select("topic", "partition", "discovered_at").join(F.broadcast(start), "discovered_at")
+    d = descriptors.select("topic", "partition", "discovered_at")
+    if carried:
+        spans = d.join(F.broadcast(start), "discovered_at", "left").withColumn(
+            "_i0", F.coalesce("_i0", F.lit(0).cast("long"))
+        )
+    else:
+        spans = d.join(F.broadcast(start), "discovered_at")
     cells = spans.select(
         "topic",
         "partition",
@@ -88,16 +98,26 @@ def poll_grid(descriptors: DataFrame, polls_i: DataFrame) -> DataFrame:
     return cells.join(bounded_broadcast(polls_i), "i")
 
 
-def progress_grid(grid: DataFrame, processed: DataFrame) -> DataFrame:
+def progress_grid(grid: DataFrame, processed: DataFrame, carried: DataFrame | None = None) -> DataFrame:
     """Add ``progress_before`` and ``progress_after`` to each grid cell.
 
     ``processed`` holds records with a batch poll and a valid event time; they are
     reduced to one maximum per (partition, batch) before meeting the grid.
+    ``carried`` (topic, partition, max_event_ts) is the progress made before the
+    grid's first poll.
     """
     per_batch = processed.groupBy("topic", "partition", F.col("batch_poll").alias("poll_ts")).agg(
         F.max("timestamp").alias("_batch_max")
     )
     g = grid.join(per_batch, ["topic", "partition", "poll_ts"], "left")
+    if carried is not None:
+        g = g.join(
+            carried.select("topic", "partition", F.col("max_event_ts").alias("_carried")),
+            ["topic", "partition"],
+            "left",
+        )
+    else:
+        g = g.withColumn("_carried", F.lit(None).cast("timestamp"))
     w = Window.partitionBy("topic", "partition").orderBy("i")
     upto = F.max("_batch_max").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     before = F.max("_batch_max").over(w.rowsBetween(Window.unboundedPreceding, -1))
@@ -107,8 +127,8 @@ def progress_grid(grid: DataFrame, processed: DataFrame) -> DataFrame:
         "discovered_at",
         "poll_ts",
         "i",
-        F.greatest("discovered_at", before).alias("progress_before"),
-        F.greatest("discovered_at", upto).alias("progress_after"),
+        F.greatest("discovered_at", "_carried", before).alias("progress_before"),
+        F.greatest("discovered_at", "_carried", upto).alias("progress_after"),
     )
 
 

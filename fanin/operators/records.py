@@ -95,11 +95,11 @@ def event_time(records: DataFrame) -> DataFrame:
     return records.where(has_event_time()).withColumn("event_ts", F.col("timestamp"))
 
 
-def rejected(records: DataFrame) -> DataFrame:
+def rejected(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Records without a usable event time, with the reason (the quarantine output)."""
     reason = F.when(F.col("timestamp").isNull(), F.lit(REJECT_NO_TIMESTAMP)).otherwise(
         F.lit(REJECT_NOT_CREATE_TIME)
     )
     return records.where(~has_event_time()).select(
-        "topic", "partition", "offset", "timestamp", "timestampType", reason.alias("reason")
+        "topic", "partition", "offset", "timestamp", "timestampType", reason.alias("reason"), *keep
     )

@@ -1,20 +1,23 @@
-"""Registry-driven streaming ingestion: each micro-batch is one poll.
+"""Registry-driven streaming ingestion: micro-batches of polls.
 
 The stream source is the partition metadata: every poll brings a snapshot of the
-log end offset of each partition. For each micro-batch the job
+log end offset of each partition. A micro-batch holds the snapshots that arrived
+since the last one (one poll when the job keeps up, many when it replays or catches
+up). For its polls, in time order, the job
 
-1. reads the registry afresh at the poll time and, if the read is valid, discovers
-   the listed (topic, partition) pairs not seen before; their start offset is the
-   reading group's last valid commit, else the reset policy;
+1. reads the registry afresh and, at each valid poll, discovers the listed
+   (topic, partition) pairs not seen before; their start offset is the reading
+   group's last valid commit, else the reset policy;
 2. reads, for every discovered partition, the records between its read position
    and the running maximum of its end offset (a bounded range read: the archive
-   here, or a broker through ``fanin.sources.kafka``);
+   here, or a broker with ``fanin.sources.kafka.range_options``), and assigns each
+   to the poll that first made it readable;
 3. sets aside records without a create time (quarantine) and records whose window
-   ended at or before the watermark of the previous state (late);
-4. updates per-partition progress and the watermark (the least progress over
+   ended at or before the watermark their poll was judged against (late);
+4. advances per-partition progress and the watermark (the least progress over
    discovered partitions, never later than the poll time);
-5. emits, once, the pending windows whose end the new watermark has reached, with
-   a report line each, and carries the others forward.
+5. emits, once, the windows whose end a poll's watermark reached, with a report
+   line each, and carries the open ones forward.
 
 State lives in Parquet tables versioned by batch id: batch ``n`` reads version
 ``n - 1`` and overwrites version ``n`` and its own output folders, so a retried
@@ -30,7 +33,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,9 +47,14 @@ from fanin.functions.columns import (
     ts_from_micros,
     window_start,
 )
+from fanin.operators import discovery
+from fanin.operators import progress as prog
 from fanin.operators import records as rec
-from fanin.operators.discovery import DEFAULT_GROUP_ID, EARLIEST, LATEST, group_commits
-from fanin.operators.joins import DEFAULT_BROADCAST_ROWS
+from fanin.operators.discovery import DEFAULT_GROUP_ID, EARLIEST, LATEST
+from fanin.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, interval_lookup, materialize
+from fanin.session import run_dir
+from fanin.sources.streams import table_stream
+from fanin.sources.tables import archive, table_path
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +69,7 @@ PARTITION_STATE = T.StructType(
         T.StructField("n_read", T.LongType()),
         T.StructField("last_offset", T.LongType()),
         T.StructField("max_event_ts", T.TimestampType()),
+        T.StructField("last_poll", T.TimestampType()),
     ]
 )
 
@@ -116,28 +125,31 @@ class IngestLayout:
 
 
 class DynamicIngest:
-    """``foreachBatch`` processor of the metadata stream; see the module docstring."""
+    """``foreachBatch`` processor of the metadata stream; see the module docstring.
+
+    ``registry`` returns a fresh read of the registry snapshots on every call.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         layout: IngestLayout,
-        registry_at: Callable[[Column], DataFrame],
+        registry: Callable[[], DataFrame],
         records: ArchiveRangeReader,
         committed_offsets: DataFrame | None = None,
         group_id: str = DEFAULT_GROUP_ID,
         policy: str = LATEST,
-        window_micros: int = MICROS_PER_SECOND,
     ):
         if policy not in (LATEST, EARLIEST):
             raise ValueError(f"policy must be {LATEST!r} or {EARLIEST!r}")
         self.spark = spark
         self.layout = layout
-        self.registry_at = registry_at
+        self.registry = registry
         self.records = records
-        self.commits = None if committed_offsets is None else group_commits(committed_offsets, group_id)
+        # with the earliest policy every partition starts at 0, whatever was committed
+        self.commits = None if policy == EARLIEST else committed_offsets
+        self.group_id = group_id
         self.policy = policy
-        self.window_micros = window_micros
 
     # state ------------------------------------------------------------------------
     def _read_state(self, name: str, schema: T.StructType, version: int) -> DataFrame:
@@ -151,61 +163,57 @@ class DynamicIngest:
     def _write(self, df: DataFrame, path: str) -> None:
         df.write.mode("overwrite").parquet(path)
 
-    # one poll -----------------------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id)
 
-    def process(self, snapshot: DataFrame, batch_id: int) -> None:
-        poll_us = snapshot.agg(F.max(F.unix_micros("poll_ts"))).first()[0]
-        if poll_us is None:
-            return
-        poll = ts_from_micros(poll_us)
-        ends = (
-            snapshot.where(F.col("end_offset").isNotNull())
-            .groupBy("topic", "partition")
-            .agg(F.max_by("end_offset", "poll_ts").alias("end_offset"))
-        )
+    # one batch of polls -----------------------------------------------------------
+    def process(self, snapshots: DataFrame, batch_id: int) -> None:
         prev = self._read_state("partitions", PARTITION_STATE, batch_id - 1)
         pending_prev = self._read_state("pending", PENDING_STATE, batch_id - 1)
+        last_done = prev.agg(F.max(F.unix_micros("last_poll"))).first()[0]
+        snaps = snapshots.select("poll_ts", "topic", "partition", "leader", "end_offset")
+        if last_done is not None:
+            snaps = snaps.where(F.unix_micros("poll_ts") > F.lit(last_done))  # a poll is processed once
+        snaps = materialize(snaps)
+        polls = materialize(prog.indexed_polls(snaps))
+        n_polls = polls.count()
+        if n_polls == 0:
+            self._carry(prev, pending_prev, batch_id)
+            return
+        listing = materialize(discovery.partition_listing(snaps))
 
-        # 1. discovery at this poll
-        registry = self.registry_at(poll).select("topic_name")
-        valid = registry.agg((F.count(F.lit(1)) > 0) & (F.count(F.lit(1)) == F.count("topic_name"))).first()[0]
+        # 1. discovery at the batch's valid polls
+        registry = self.registry().join(F.broadcast(polls.select("poll_ts")), "poll_ts", "left_semi")
+        expanded = discovery.expand_listing(registry, listing)
         known = prev.where(F.col("discovered_at").isNotNull()).select("topic", "partition")
-        listed = (
-            registry.select(F.col("topic_name").alias("topic"))
-            .join(ends, "topic")
-            .select("topic", "partition", "end_offset")
-        )
-        if not valid:
-            listed = listed.where(F.lit(False))
-        new = listed.dropDuplicates(["topic", "partition"]).join(known, ["topic", "partition"], "left_anti")
-        new = self._start_offsets(new, poll)
-        self._write(
-            listed.groupBy()
-            .agg(
-                F.count(F.lit(1)).alias("n_listed"),
-                F.array_join(
-                    F.transform(
-                        F.sort_array(F.collect_list(F.struct("topic", "partition"))),
-                        lambda p: F.concat(p["topic"], F.lit(":"), p["partition"].cast("string")),
-                    ),
-                    ",",
-                ).alias("listing"),
-            )
-            .select(poll.alias("poll_ts"), "n_listed", F.coalesce("listing", F.lit("")).alias("listing"))
-            .where(F.lit(bool(valid))),
-            self.layout.batch_output("discovery_report", batch_id),
+        found = discovery.new_descriptors(expanded).join(known, ["topic", "partition"], "left_anti")
+        new = discovery.start_offsets(found, listing, self.commits, self.group_id, self.policy, listed=True)
+        new = materialize(new)
+        report = discovery.discovery_report(registry, snaps)
+        self._write(report, self.layout.batch_output("discovery_report", batch_id))
+        self._write(new, self.layout.batch_output("descriptors", batch_id))
+        descriptors = prev.where(F.col("discovered_at").isNotNull()).select(
+            "topic", "partition", "discovered_at", "start_offset"
+        ).unionByName(new.select("topic", "partition", "discovered_at", "start_offset"))
+        descriptors = materialize(descriptors)
+
+        # 2. offsets readable at each poll, continuing the running maximum of end offsets
+        before_first = prev.where(F.col("log_hi").isNotNull()).select(
+            "topic",
+            "partition",
+            F.col("last_poll").alias("poll_ts"),
+            F.col("log_hi").alias("end_offset"),
         )
-
-        # 2. merge the snapshot and the new descriptors into the partition state
-        merged = (
+        intervals = prog.arrival_intervals(listing.select(*before_first.columns).unionByName(before_first))
+        intervals = intervals.where(F.col("first_poll") > ts_from_micros(last_done) if last_done else F.lit(True))
+        ends = listing.groupBy("topic", "partition").agg(F.max("end_offset").alias("_batch_hi"))
+        state = (
             prev.join(ends, ["topic", "partition"], "full_outer")
-            .join(new, ["topic", "partition"], "left")
+            .join(new.select("topic", "partition", "discovered_at", "start_offset"), ["topic", "partition"], "left")
             .select(
                 "topic",
                 "partition",
-                F.greatest("log_hi", "end_offset").alias("log_hi"),
+                F.greatest(prev["log_hi"], F.col("_batch_hi")).alias("log_hi"),
                 F.coalesce(prev["discovered_at"], new["discovered_at"]).alias("discovered_at"),
                 F.coalesce(prev["start_offset"], new["start_offset"]).alias("start_offset"),
                 "read_to",
@@ -214,123 +222,102 @@ class DynamicIngest:
                 "max_event_ts",
             )
         )
-        merged = merged.cache()
-        ranges = merged.where(F.col("discovered_at").isNotNull()).select(
+        state = materialize(state)
+        ranges = state.where(F.col("discovered_at").isNotNull()).select(
             "topic",
             "partition",
+            "discovered_at",
             F.coalesce("read_to", "start_offset").alias("lo"),
             F.col("log_hi").alias("hi"),
         ).where(F.col("hi") > F.col("lo"))
-
-        # 3. read, quarantine, judge lateness against the watermark before this batch
-        batch = self.records.read(ranges).cache()
-        wm_before = self._watermark(prev, poll_us)
-        end = plus_micros(window_start("timestamp", self.window_micros), self.window_micros)
-        valid_rec = batch.where(has_event_time())
-        late = valid_rec.where(end <= ts_from_micros(wm_before))
-        self._write(
-            rec.rejected(batch).withColumn("batch_poll", poll), self.layout.batch_output("quarantine", batch_id)
+        read = self.records.read(ranges).join(
+            bounded_broadcast(descriptors.select("topic", "partition", "discovered_at")), ["topic", "partition"]
         )
+        # records readable before this batch (a backlog below a new partition's end) are read
+        # at its discovery; the rest at the poll that made them readable
+        read = interval_lookup(
+            read, F.col("offset"), intervals, keys=["topic", "partition"], payload=["first_poll"], how="left"
+        ).withColumn("batch_poll", F.greatest("discovered_at", "first_poll")).drop("first_poll")
+        read = materialize(read)
+
+        # 3-4. watermark at each poll of the batch, quarantine and lateness
+        processed = read.where(has_event_time())
+        grid = prog.poll_grid(descriptors, polls, carried=True)
+        progress = prog.progress_grid(grid, processed, carried=prev.where(F.col("discovered_at").isNotNull()))
+        wm = materialize(prog.watermarks(progress))
+        judged = prog.judge(processed, wm)
+        self._write(rec.rejected(read, keep=("batch_poll",)), self.layout.batch_output("quarantine", batch_id))
         self._write(
-            late.select(
-                "topic",
-                "partition",
-                "offset",
-                F.col("timestamp").alias("event_ts"),
-                poll.alias("batch_poll"),
-                ts_from_micros(wm_before).alias("watermark"),
+            judged.where("late").select(
+                "topic", "partition", "offset", F.col("timestamp").alias("event_ts"), "batch_poll", "watermark"
             ),
             self.layout.batch_output("late", batch_id),
         )
 
-        # 4. progress
-        per = batch.groupBy("topic", "partition").agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.max("offset").alias("_last"),
-            F.max(F.when(has_event_time(), F.col("timestamp"))).alias("_max_ts"),
-        )
-        state = (
-            merged.join(per, ["topic", "partition"], "left")
-            .select(
-                "topic",
-                "partition",
-                "log_hi",
-                "discovered_at",
-                "start_offset",
-                F.when(F.col("discovered_at").isNotNull(), F.greatest("read_to", "start_offset", "log_hi")).alias(
-                    "read_to"
-                ),
-                (F.coalesce("n_read", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("long").alias("n_read"),
-                F.greatest("last_offset", "_last").alias("last_offset"),
-                F.greatest("max_event_ts", "_max_ts").alias("max_event_ts"),
-            )
+        # 5. windows: add on-time counts, emit each closed window once, carry the rest
+        counts = (
+            judged.where(~F.col("late"))
+            .groupBy("topic", "partition", window_start("timestamp").alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("n_records"))
         )
-        self._write(state, self.layout.state("partitions", batch_id))
-        state = self._read_state("partitions", PARTITION_STATE, batch_id)
-        wm_after = self._watermark(state, poll_us)
-
-        # 5. windows: add on-time counts, emit the closed ones once, carry the rest
-        on_time = valid_rec.where(end > ts_from_micros(wm_before))
-        counts = on_time.groupBy(
-            "topic", "partition", window_start("timestamp", self.window_micros).alias("window_start")
-        ).agg(F.count(F.lit(1)).alias("n_records"))
-        pending = (
+        windows = (
             pending_prev.unionByName(counts)
             .groupBy("topic", "partition", "window_start")
             .agg(F.sum("n_records").cast("long").alias("n_records"))
+            .withColumn("window_end", plus_micros("window_start", MICROS_PER_SECOND))
+        )
+        windows = interval_lookup(
+            windows,
+            F.unix_micros("window_end") - 1,
+            prog.closing_intervals(wm),
+            payload=["closed_at"],
+            how="left",
         )
-        closes = plus_micros("window_start", self.window_micros) <= ts_from_micros(wm_after)
-        pending = pending.withColumn("_closed", closes).cache()
-        emitted = pending.where("_closed").select(
+        windows = materialize(windows)
+        emitted = windows.where(F.col("closed_at").isNotNull()).select(
             group_key().alias("group_key"),
             "window_start",
-            plus_micros("window_start", self.window_micros).alias("window_end"),
+            "window_end",
             "n_records",
             report_line(group_key(), "n_records").alias("line"),
-            poll.alias("closed_at"),
+            "closed_at",
         )
         self._write(emitted, self.layout.batch_output("windows", batch_id))
-        self._write(pending.where(~F.col("_closed")).drop("_closed"), self.layout.state("pending", batch_id))
         self._write(
-            new.select("topic", "partition", "discovered_at", "start_offset", "source"),
-            self.layout.batch_output("descriptors", batch_id),
+            windows.where(F.col("closed_at").isNull()).select(*PENDING_STATE.fieldNames()),
+            self.layout.state("pending", batch_id),
         )
-        for df in (merged, batch, pending):
-            df.unpersist()
-        log.info("poll %s: batch %d processed, watermark %s -> %s", poll_us, batch_id, wm_before, wm_after)
-
-    def _start_offsets(self, new: DataFrame, poll: Column) -> DataFrame:
-        new = new.withColumn("discovered_at", poll)
-        if self.commits is not None and self.policy == LATEST:
-            last = (
-                new.select("topic", "partition")
-                .join(self.commits, ["topic", "partition"])
-                .where(F.col("commit_ts") <= poll)
-                .groupBy("topic", "partition")
-                .agg(F.max_by("committed_offset", "commit_ts").alias("_committed"))
-            )
-            new = new.join(last, ["topic", "partition"], "left")
-        else:
-            new = new.withColumn("_committed", F.lit(None).cast("long"))
-        usable = (
-            F.col("_committed").isNotNull()
-            & (F.col("_committed") >= 0)
-            & (F.col("_committed") <= F.col("end_offset"))
+
+        # progress carried to the next batch
+        per = read.groupBy("topic", "partition").agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.max("offset").alias("_last"),
+            F.max(F.when(has_event_time(), F.col("timestamp"))).alias("_max_ts"),
         )
-        reset = F.col("end_offset") if self.policy == LATEST else F.lit(0).cast("long")
-        return new.select(
+        last_poll = polls.agg(F.max(F.unix_micros("poll_ts"))).first()[0]
+        nxt = state.join(per, ["topic", "partition"], "left").select(
             "topic",
             "partition",
+            "log_hi",
             "discovered_at",
-            F.when(usable, F.col("_committed")).otherwise(reset).alias("start_offset"),
-            F.when(usable, F.lit("committed")).otherwise(F.lit("reset")).alias("source"),
+            "start_offset",
+            F.when(F.col("discovered_at").isNotNull(), F.greatest("read_to", "start_offset", "log_hi")).alias(
+                "read_to"
+            ),
+            (F.coalesce("n_read", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("long").alias("n_read"),
+            F.greatest("last_offset", "_last").alias("last_offset"),
+            F.greatest("max_event_ts", "_max_ts").alias("max_event_ts"),
+            ts_from_micros(last_poll).alias("last_poll"),
         )
+        self._write(nxt, self.layout.state("partitions", batch_id))
+        for df in (snaps, polls, listing, new, descriptors, state, read, wm, windows):
+            df.unpersist()  # releases cached rows where no checkpoint folder is set
+        log.info("batch %d: %d polls processed up to %s", batch_id, n_polls, last_poll)
 
-    def _watermark(self, state: DataFrame, poll_us: int) -> int:
-        """least(poll, min over discovered partitions of greatest(discovered_at, max event time))."""
-        progress = F.greatest("discovered_at", "max_event_ts")
-        m = state.where(F.col("discovered_at").isNotNull()).agg(F.min(F.unix_micros(progress))).first()[0]
-        return poll_us if m is None else min(poll_us, m)
+    def _carry(self, prev: DataFrame, pending: DataFrame, batch_id: int) -> None:
+        """A batch with no new poll: state passes on unchanged."""
+        self._write(prev, self.layout.state("partitions", batch_id))
+        self._write(pending, self.layout.state("pending", batch_id))
 
 
 def start(
@@ -363,3 +350,24 @@ def emitted_windows(spark: SparkSession, layout: IngestLayout) -> DataFrame:
         return spark.read.schema(schema).parquet(layout.output("windows"))
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def dynamic_topic_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Run the ingestion stream over the archive of ``root`` and return the windows it emitted.
+
+    The metadata snapshots are the stream; with ``availableNow`` the job takes what is
+    there, in as many micro-batches as Spark makes of it, and stops.
+    """
+    tables = archive(spark, root)
+    work = run_dir(spark, "dynamic-topic-ingest")
+    layout = IngestLayout(f"{work}/job")
+    job = DynamicIngest(
+        spark,
+        layout,
+        registry=lambda: archive(spark, root).registry(),
+        records=ArchiveRangeReader(tables.raw_records()),
+        committed_offsets=tables.committed_offsets(),
+    )
+    snapshots = table_stream(spark, table_path(root, "partition_meta"))
+    start(spark, snapshots, job, f"{work}/checkpoint", available_now=True).awaitTermination()
+    return emitted_windows(spark, layout).select("group_key", "window_start", "window_end", "n_records")

@@ -41,20 +41,19 @@ def stage_polls(root: str, out: str, first: int = 0, last: int | None = None) ->
 
 def make_job(spark, root: str, layout: ingest.IngestLayout) -> ingest.DynamicIngest:
     tables = archive(spark, root)
-    registry = tables.registry()
     return ingest.DynamicIngest(
         spark,
         layout,
-        registry_at=lambda poll: registry.where(F.col("poll_ts") == poll),
+        registry=lambda: archive(spark, root).registry(),
         records=ingest.ArchiveRangeReader(tables.raw_records()),
         committed_offsets=tables.committed_offsets(),
     )
 
 
-def run_stream(spark, root: str, work: str) -> ingest.IngestLayout:
+def run_stream(spark, root: str, work: str, files_per_batch: int = 1) -> ingest.IngestLayout:
     layout = ingest.IngestLayout(os.path.join(work, "job"))
     job = make_job(spark, root, layout)
-    snapshots = table_stream(spark, os.path.join(work, "snapshots"), max_files_per_trigger=1)
+    snapshots = table_stream(spark, os.path.join(work, "snapshots"), max_files_per_trigger=files_per_batch)
     ingest.start(spark, snapshots, job, os.path.join(work, "checkpoint"), available_now=True).awaitTermination()
     return layout
 
@@ -136,6 +135,22 @@ def test_restart_from_checkpoint_and_retried_batch_change_nothing(spark, small_a
     assert spark_rows(windows_of(spark, layout)) == spark_rows(windows_of(spark, full_run))
 
 
+@pytest.mark.parametrize("files_per_batch", [3, 100])
+def test_batches_of_several_polls_emit_the_same_windows(spark, small_archive, full_run, files_per_batch):
+    work = tempfile.mkdtemp(prefix="fanin-multi-")
+    stage_polls(small_archive, os.path.join(work, "snapshots"))
+    layout = run_stream(spark, small_archive, work, files_per_batch)
+    assert spark_rows(windows_of(spark, layout)) == spark_rows(windows_of(spark, full_run))
+    late = spark.read.parquet(layout.output("late")).select("topic", "partition", "offset", "watermark")
+    want = progress_jobs.late_records(spark, small_archive).select("topic", "partition", "offset", "watermark")
+    assert spark_rows(late) == spark_rows(want)
+
+
+def test_whole_metadata_table_as_the_stream(spark, small_archive):
+    got = ingest.dynamic_topic_ingest(spark, small_archive)
+    assert spark_rows(got) == spark_rows(progress_jobs.dynamic_topic_ingest(spark, small_archive))
+
+
 def test_spark_watermark_closes_windows_on_the_fastest_input(spark):
     """Append mode with no delay: a window is emitted once the largest event time passes its end."""
     work = tempfile.mkdtemp(prefix="fanin-fixed-")
