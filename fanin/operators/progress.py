@@ -160,7 +160,3 @@ def closing_intervals(wm: DataFrame) -> DataFrame:
     return j.where(F.col("_pw").isNull() | (F.col("_w") > F.col("_pw"))).select(
         F.col("_pw").alias("lo"), F.col("_w").alias("hi"), F.col("poll_ts").alias("closed_at")
     )
-
-
-def valid_event(df: DataFrame) -> DataFrame:
-    return df.where(has_event_time())

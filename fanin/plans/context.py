@@ -80,11 +80,3 @@ class Replay:
         cols = list(dict.fromkeys(["timestamp", "timestampType", *columns]))
         adm = records.admit(self.raw("topic", "partition", "offset", *cols), self.descriptors)
         return records.event_time(adm)
-
-
-def polls_of(df: DataFrame) -> DataFrame:
-    return df.select("poll_ts").distinct()
-
-
-def lit_ts(value) -> F.Column:
-    return F.lit(value).cast("timestamp")

@@ -82,7 +82,3 @@ class ArchiveTables:
 
 def archive(spark: SparkSession, root: str) -> ArchiveTables:
     return ArchiveTables(spark, root)
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

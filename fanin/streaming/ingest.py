@@ -53,6 +53,7 @@ from fanin.operators import records as rec
 from fanin.operators.discovery import DEFAULT_GROUP_ID, EARLIEST, LATEST
 from fanin.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, interval_lookup, materialize
 from fanin.session import run_dir
+from fanin.sources import kafka
 from fanin.sources.streams import table_stream
 from fanin.sources.tables import archive, table_path
 
@@ -108,6 +109,27 @@ class ArchiveRangeReader:
         return rec.distinct_records(a.join(b, cond, "left_semi"))
 
 
+class BrokerRangeReader:
+    """Reads offset ranges of partitions from a live broker with Spark's Kafka source.
+
+    The ranges (one row per partition) are brought to the driver to build the
+    source's offset options, as that source requires; the records themselves are
+    read by the executors. Needs Spark's Kafka connector on the classpath.
+    """
+
+    def __init__(self, spark: SparkSession, bootstrap_servers: str):
+        self.spark = spark
+        self.bootstrap_servers = bootstrap_servers
+
+    def read(self, ranges: DataFrame) -> DataFrame:
+        rows = ranges.select("topic", "partition", "lo", "hi").collect()
+        if not rows:
+            return self.spark.createDataFrame([], schemas.struct_of(schemas.RAW_RECORD_FIELDS))
+        opts = kafka.range_options(self.bootstrap_servers, [(r.topic, r.partition, r.lo, r.hi) for r in rows])
+        df = self.spark.read.format("kafka").options(**opts).load()
+        return rec.distinct_records(df.select(*schemas.RAW_RECORD_FIELDS))
+
+
 @dataclass(frozen=True)
 class IngestLayout:
     """Folders of one ingestion job: versioned state and per-batch outputs."""
@@ -135,7 +157,7 @@ class DynamicIngest:
         spark: SparkSession,
         layout: IngestLayout,
         registry: Callable[[], DataFrame],
-        records: ArchiveRangeReader,
+        records: ArchiveRangeReader | BrokerRangeReader,
         committed_offsets: DataFrame | None = None,
         group_id: str = DEFAULT_GROUP_ID,
         policy: str = LATEST,
@@ -371,3 +393,42 @@ def dynamic_topic_ingest(spark: SparkSession, root: str) -> DataFrame:
     snapshots = table_stream(spark, table_path(root, "partition_meta"))
     start(spark, snapshots, job, f"{work}/checkpoint", available_now=True).awaitTermination()
     return emitted_windows(spark, layout).select("group_key", "window_start", "window_end", "n_records")
+
+
+def run_ingest(
+    spark: SparkSession,
+    registry_table: str,
+    snapshots: str,
+    state_dir: str,
+    bootstrap_servers: str | None = None,
+    archive_dir: str | None = None,
+    committed_offsets: str | None = None,
+    group_id: str = DEFAULT_GROUP_ID,
+    policy: str = LATEST,
+    interval: str = "5 seconds",
+):
+    """Start the ingestion stream; returns the running query.
+
+    ``registry_table`` is a catalog table name or a Parquet path, read afresh at every
+    batch. ``snapshots`` is the folder receiving partition metadata snapshots.
+    Records come from the broker at ``bootstrap_servers`` or, for a replay, from the
+    archive folder ``archive_dir``. State, outputs and the stream checkpoint go under
+    ``state_dir``, which must be shared by the cluster.
+    """
+    if (bootstrap_servers is None) == (archive_dir is None):
+        raise ValueError("give exactly one of bootstrap_servers and archive_dir")
+
+    def registry() -> DataFrame:
+        if "/" in registry_table:
+            return spark.read.parquet(registry_table).select("poll_ts", "topic_name")
+        return spark.read.table(registry_table).select("poll_ts", "topic_name")
+
+    if archive_dir is not None:
+        records = ArchiveRangeReader(archive(spark, archive_dir).raw_records())
+    else:
+        records = BrokerRangeReader(spark, bootstrap_servers)
+    commits = spark.read.parquet(committed_offsets) if committed_offsets else None
+    job = DynamicIngest(
+        spark, IngestLayout(f"{state_dir}/job"), registry, records, commits, group_id=group_id, policy=policy
+    )
+    return start(spark, table_stream(spark, snapshots), job, f"{state_dir}/checkpoint", interval=interval)

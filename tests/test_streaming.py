@@ -202,3 +202,26 @@ def test_retried_records_count_once_in_the_fixed_topic_stream(spark):
     fixed_topics.run(spark, stream, topics, out, delay="5 seconds").awaitTermination()
     got = {(r.group_key, r.n_records) for r in spark.read.parquet(os.path.join(out, "windows")).collect()}
     assert got == {("a_0", 2)}
+
+
+def test_run_ingest_entry_point_on_an_archive(spark, small_archive, full_run):
+    work = tempfile.mkdtemp(prefix="fanin-entry-")
+    stage_polls(small_archive, os.path.join(work, "snapshots"))
+    query = ingest.run_ingest(
+        spark,
+        registry_table=os.path.join(small_archive, "topic_registry.parquet"),
+        snapshots=os.path.join(work, "snapshots"),
+        state_dir=os.path.join(work, "state"),
+        archive_dir=small_archive,
+        committed_offsets=os.path.join(small_archive, "committed_offsets.parquet"),
+        interval="1 second",
+    )
+    query.processAllAvailable()
+    query.stop()
+    layout = ingest.IngestLayout(os.path.join(work, "state", "job"))
+    assert spark_rows(windows_of(spark, layout)) == spark_rows(windows_of(spark, full_run))
+
+
+def test_run_ingest_needs_one_record_source(spark):
+    with pytest.raises(ValueError):
+        ingest.run_ingest(spark, "reg", "snaps", "state")
