@@ -47,14 +47,12 @@ def latest_micros(df: DataFrame, ts_col: str) -> int | None:
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` for a shuffle join.
 
-    The side is cached while it is counted, so the check does not compute it twice.
+    The count stops after ``max_rows + 1`` rows. Nothing is cached here, so a
+    long-running job leaves nothing behind; sides that are costly to recompute should
+    be materialized by the caller first.
     """
-    cached = df.cache()
-    n = cached.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def interval_lookup(
@@ -82,7 +80,7 @@ def interval_lookup(
     """
     keys = list(keys)
     payload = list(payload)
-    iv = intervals.select(*keys, F.col(lo).alias("_lo"), F.col(hi).alias("_hi"), *payload).cache()
+    iv = materialize(intervals.select(*keys, F.col(lo).alias("_lo"), F.col(hi).alias("_hi"), *payload))
     stats = iv.groupBy(*keys).agg(
         F.coalesce(F.min(F.coalesce("_lo", F.col("_hi") - 1)), F.lit(0).cast("long")).alias("_base"),
         F.max(F.coalesce(F.col("_hi") - 1, "_lo")).alias("_top"),
