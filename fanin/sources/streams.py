@@ -16,8 +16,9 @@ from fanin.sources.tables import require_columns, table_path
 
 
 def _is_single_file(spark: SparkSession, path: str) -> bool:
-    files = spark.read.parquet(path).inputFiles()
-    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
+    """Whether ``path`` names one file rather than a folder (listed, contents not read)."""
+    listed = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+    return len(listed) == 1 and listed[0].path.rstrip("/").endswith(path.rstrip("/"))
 
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
