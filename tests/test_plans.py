@@ -57,3 +57,17 @@ def test_topk_cuts_rows_before_the_shuffle(spark, fn):
 def test_arrival_lookup_is_an_equi_join(spark):
     text = plan_text(progress_jobs.arrival_batches(spark, folder("sf0.001")))
     assert "BroadcastHashJoin" in text
+
+
+def test_dedup_spreads_a_hot_partition_by_offset(spark):
+    text = plan_text(replay_jobs.multi_topic_read(spark, folder("sf0.001")))
+    exchanges = [line for line in text.splitlines() if "hashpartitioning(" in line]
+    assert exchanges and all("offset" in line for line in exchanges)
+
+
+def test_running_maximum_is_chunked(spark):
+    text = plan_text(audit_jobs.event_disorder_quantiles(spark, folder("sf0.001")))
+    per_record = [
+        line for line in text.splitlines() if "windowspecdefinition(topic" in line and "offset" in line
+    ]
+    assert per_record and all("chunk" in line for line in per_record)

@@ -14,6 +14,7 @@ from fanin.sources import kafka
 from fanin.sources.tables import SchemaError, archive
 
 from conftest import folder
+from oracle import spark_rows
 
 
 def test_record_schema_is_checked(spark):
@@ -49,3 +50,12 @@ def test_range_options():
     assert json.loads(opts["startingOffsets"]) == {"a": {"0": 5, "1": 0}, "b": {"0": 7}}
     assert json.loads(opts["endingOffsets"]) == {"a": {"0": 9, "1": 3}, "b": {"0": 8}}
     assert json.loads(opts["assign"]) == {"a": [0, 1], "b": [0]}
+
+
+def test_replay_job_writes_its_tables(spark, scratch_dir):
+    root = folder("sf0.001")
+    paths = replay_jobs.run_archive_replay(spark, root, scratch_dir)
+    counts = spark.read.parquet(paths["window_counts"])
+    assert spark_rows(counts) == spark_rows(replay_jobs.archive_replay(spark, root))
+    assert spark_rows(spark.read.parquet(paths["quarantine"])) == spark_rows(replay_jobs.rejected_records(spark, root))
+    assert spark.read.parquet(paths["descriptors"]).count() == replay_jobs.Replay(spark, root).descriptors.count()
