@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanin import schemas
@@ -33,6 +33,23 @@ def multi_topic_read(raw: DataFrame) -> DataFrame:
     return distinct_records(raw.select(*schemas.RAW_RECORD_FIELDS))
 
 
+# Topics listed in a scan filter at most; beyond it the join alone selects records.
+MAX_FILTER_TOPICS = 10_000
+
+
+def topic_filter(descriptors: DataFrame, max_topics: int = MAX_FILTER_TOPICS) -> Column | None:
+    """``topic IN (...)`` over the descriptors' topics, or None when there are too many.
+
+    A static filter on the record scan lets Spark skip whole topic folders of an
+    archive stored partitioned by topic, and row groups of other layouts. Only the
+    distinct topic names (bounded by the cluster's topic count) reach the driver.
+    """
+    rows = descriptors.select("topic").distinct().limit(max_topics + 1).collect()
+    if len(rows) > max_topics:
+        return None
+    return F.col("topic").isin([r.topic for r in rows])
+
+
 def admit(
     records: DataFrame,
     descriptors: DataFrame,
@@ -41,10 +58,14 @@ def admit(
 ) -> DataFrame:
     """Records of discovered partitions at or after the partition's start offset.
 
-    ``descriptors`` has one row per (topic, partition); it is broadcast after a row
-    count check, so the record side is filtered in place without a shuffle. ``keep``
-    names descriptor columns to carry along (e.g. ``discovered_at``).
+    The scan is first narrowed to the descriptors' topics; ``descriptors`` (one row
+    per (topic, partition)) is then broadcast after a row count check, so the record
+    side is filtered in place without a shuffle. ``keep`` names descriptor columns to
+    carry along (e.g. ``discovered_at``).
     """
+    narrowed = topic_filter(descriptors)
+    if narrowed is not None:
+        records = records.where(narrowed)
     d = descriptors.select("topic", "partition", F.col("start_offset").alias("_start"), *keep)
     d = bounded_broadcast(d, max_broadcast_rows)
     r, s = records.alias("_r"), d.alias("_d")

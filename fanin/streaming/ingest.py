@@ -99,7 +99,11 @@ class ArchiveRangeReader:
         r = ranges.select("topic", "partition", "lo", "hi")
         if r.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
             r = F.broadcast(r)
-        a, b = self.records.alias("_r"), r.alias("_g")
+        log_records = self.records
+        narrowed = rec.topic_filter(ranges)
+        if narrowed is not None:
+            log_records = log_records.where(narrowed)
+        a, b = log_records.alias("_r"), r.alias("_g")
         cond = [
             F.col("_r.topic") == F.col("_g.topic"),
             F.col("_r.partition") == F.col("_g.partition"),

@@ -8,12 +8,14 @@ aggregate partially before their shuffle; top-k lists cut rows per task.
 from __future__ import annotations
 
 import inspect
+import os
 
 import pytest
 
 from fanin.plans import audit_jobs, discovery_jobs, progress_jobs, replay_jobs
 
 from conftest import folder
+from oracle import spark_rows
 from plans_util import plan_text
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct", "NestedLoopJoin")
@@ -71,3 +73,19 @@ def test_running_maximum_is_chunked(spark):
         line for line in text.splitlines() if "windowspecdefinition(topic" in line and "offset" in line
     ]
     assert per_record and all("chunk" in line for line in per_record)
+
+
+def test_topic_partitioned_archive_is_pruned_to_registered_topics(spark, scratch_dir):
+    src = folder("sf0.001")
+    for name in ("topic_registry", "partition_meta", "committed_offsets", "topic_config"):
+        spark.read.parquet(os.path.join(src, f"{name}.parquet")).write.parquet(
+            os.path.join(scratch_dir, f"{name}.parquet")
+        )
+    spark.read.parquet(os.path.join(src, "topic_records.parquet")).write.partitionBy("topic").parquet(
+        os.path.join(scratch_dir, "topic_records.parquet")
+    )
+    df = replay_jobs.archive_replay(spark, scratch_dir)
+    scan_filters = [line for line in plan_text(df).splitlines() if line.startswith("PartitionFilters:")]
+    assert any("INSET" in line and "payments.events" in line for line in scan_filters)
+    assert not any("ads.impressions" in line for line in scan_filters)  # never registered
+    assert spark_rows(df) == spark_rows(replay_jobs.archive_replay(spark, src))
