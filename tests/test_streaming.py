@@ -225,3 +225,23 @@ def test_run_ingest_entry_point_on_an_archive(spark, small_archive, full_run):
 def test_run_ingest_needs_one_record_source(spark):
     with pytest.raises(ValueError):
         ingest.run_ingest(spark, "reg", "snaps", "state")
+
+
+def test_ingestion_stream_on_dirty_tables_matches_duckdb(spark):
+    from conftest import folder
+    from oracle import assert_same
+
+    root = folder("odd")
+    assert_same(ingest.dynamic_topic_ingest(spark, root), root, progress_jobs.DYNAMIC_TOPIC_INGEST_SQL)
+
+
+def test_fixed_topic_stream_on_dirty_tables_never_overcounts(spark):
+    from conftest import folder
+
+    from fanin.plans import replay_jobs
+
+    root = folder("odd")
+    streamed = fixed_topics.fixed_topic_stream_counts(spark, root)
+    exact = replay_jobs.window_counts(spark, root)
+    j = streamed.alias("s").join(exact.alias("e"), ["group_key", "window_start"], "left")
+    assert j.where(F.col("e.n_records").isNull() | (F.col("s.n_records") > F.col("e.n_records"))).count() == 0
