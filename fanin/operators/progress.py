@@ -24,8 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fanin.functions.columns import has_event_time, plus_micros, window_start
-from fanin.operators.joins import bounded_broadcast, interval_lookup, order_index
+from fanin.functions.columns import plus_micros, window_start
+from fanin.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, interval_lookup, order_index
 
 
 def arrival_intervals(listing: DataFrame) -> DataFrame:
@@ -76,7 +76,8 @@ def poll_grid(descriptors: DataFrame, polls_i: DataFrame, carried: bool = False)
     With ``carried`` the polls are a later stretch of the job: descriptors discovered
     before its first poll take part from that poll on.
     """
-    last = polls_i.agg(F.max("i")).first()[0]
+    n_polls = polls_i.count()  # polls are numbered 0 .. n - 1
+    last = n_polls - 1 if n_polls else None
     if last is None:
         return descriptors.select("topic", "partition", "discovered_at").withColumn(
             "poll_ts", F.col("discovered_at")
@@ -95,7 +96,7 @@ def poll_grid(descriptors: DataFrame, polls_i: DataFrame, carried: bool = False)
         "discovered_at",
         F.explode(F.sequence(F.col("_i0"), F.lit(last).cast("long"))).alias("i"),
     )
-    return cells.join(bounded_broadcast(polls_i), "i")
+    return cells.join(F.broadcast(polls_i) if n_polls <= DEFAULT_BROADCAST_ROWS else polls_i, "i")
 
 
 def progress_grid(grid: DataFrame, processed: DataFrame, carried: DataFrame | None = None) -> DataFrame:

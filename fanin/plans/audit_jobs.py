@@ -66,52 +66,52 @@ WITH per_offset AS (
          count(DISTINCT (key, value, "timestamp", timestampType, headers)) AS n_variants
   FROM topic_records GROUP BY topic, "partition", "offset"
 )
-SELECT topic, "partition", count(*) AS n_repeated_offsets, sum(n - 1) AS n_extra_rows,
+SELECT topic, "partition", count(*) AS n_repeated_offsets, CAST(sum(n - 1) AS BIGINT) AS n_extra_rows,
        count(*) FILTER (WHERE n_variants > 1) AS n_conflicting
 FROM per_offset WHERE n > 1 GROUP BY topic, "partition"
 """
 
 PARTITION_SKEW_SQL = with_ctes(
     REPLAY_CTES,
-    body="""
-, pairs AS (
+    """pairs AS (
   SELECT DISTINCT topic, "partition" FROM partition_meta WHERE poll_ts = (SELECT max(poll_ts) FROM partition_meta)
   UNION SELECT DISTINCT topic, "partition" FROM records
-),
-counts AS (
+)""",
+    """counts AS (
   SELECT p.topic, p."partition", count(r."offset") AS n_records
   FROM pairs p LEFT JOIN records r ON r.topic = p.topic AND r."partition" = p."partition"
   GROUP BY p.topic, p."partition"
-)
+)""",
+    body="""
 SELECT topic, "partition", n_records,
        CASE WHEN sum(n_records) OVER t > 0 THEN n_records / sum(n_records) OVER t END AS share,
        CASE WHEN sum(n_records) OVER t > 0
             THEN n_records / (sum(n_records) OVER t / count(*) OVER t) END AS ratio
 FROM counts WINDOW t AS (PARTITION BY topic)
 """,
-).replace("\n\n, pairs", ",\npairs")
+)
 
 # Top 5 keys per topic by record count, ties kept (the decoded key text is left out).
 HOT_KEY_COUNTS_TOPK_SQL = with_ctes(
     REPLAY_CTES,
-    body="""
-, per_key AS (
+    """per_key AS (
   SELECT topic, key, count(*) AS n_records, count(DISTINCT "partition") AS n_partitions
   FROM records WHERE key IS NOT NULL GROUP BY topic, key
-),
-ranked AS (
+)""",
+    """ranked AS (
   SELECT *, n_records / sum(n_records) OVER (PARTITION BY topic) AS share,
          rank() OVER (PARTITION BY topic ORDER BY n_records DESC) AS rnk
   FROM per_key
-)
+)""",
+    body="""
 SELECT topic, key, n_records, share, CAST(rnk AS INTEGER) AS rank, n_partitions FROM ranked WHERE rnk <= 5
 """,
-).replace("\n\n, per_key", ",\nper_key")
+)
 
 OFFSET_RATE_PER_TOPIC_SQL = with_ctes(
     REPLAY_CTES,
     body="""
-SELECT poll_ts, topic, sum(advance) AS offsets_advanced, count(*) AS n_partitions
+SELECT poll_ts, topic, CAST(sum(advance) AS BIGINT) AS offsets_advanced, count(*) AS n_partitions
 FROM (SELECT poll_ts, topic, "partition",
              end_offset - lag(end_offset) OVER (PARTITION BY topic, "partition" ORDER BY poll_ts) AS advance
       FROM listing)
@@ -136,21 +136,21 @@ FROM latest l LEFT JOIN ends e USING (topic, "partition")
 
 COMMITTED_OFFSET_ANOMALIES_SQL = with_ctes(
     REPLAY_CTES,
-    body="""
-, commits AS (SELECT DISTINCT group_id, topic, "partition", committed_offset, commit_ts FROM committed_offsets),
-ends AS (
+    "commits AS (SELECT DISTINCT group_id, topic, \"partition\", committed_offset, commit_ts FROM committed_offsets)",
+    """ends AS (
   SELECT c.*, coalesce(
       (SELECT arg_min(l.end_offset, l.poll_ts) FROM listing l
         WHERE l.topic = c.topic AND l."partition" = c."partition" AND l.poll_ts >= c.commit_ts),
       (SELECT arg_max(l.end_offset, l.poll_ts) FROM listing l
         WHERE l.topic = c.topic AND l."partition" = c."partition")) AS end_offset
   FROM commits c
-)
+)""",
+    body="""
 SELECT group_id, topic, "partition", committed_offset, commit_ts, end_offset,
        CASE WHEN committed_offset < 0 THEN 'negative' ELSE 'beyond_end' END AS reason
 FROM ends WHERE committed_offset < 0 OR committed_offset > end_offset
 """,
-).replace("\n\n, commits", ",\ncommits")
+)
 
 END_OFFSET_ANOMALIES_SQL = """
 WITH meta AS (SELECT DISTINCT poll_ts, topic, "partition", end_offset FROM partition_meta),
