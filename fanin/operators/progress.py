@@ -83,13 +83,15 @@ def poll_grid(descriptors: DataFrame, polls_i: DataFrame, carried: bool = False)
             "poll_ts", F.col("discovered_at")
         ).withColumn("i", F.lit(0).cast("long")).where(F.lit(False))
     start = polls_i.select(F.col("poll_ts").alias("discovered_at"), F.col("i").alias("_i0"))
+    if n_polls <= DEFAULT_BROADCAST_ROWS:
+        start = F.broadcast(start)
     d = descriptors.select("topic", "partition", "discovered_at")
     if carried:
-        spans = d.join(F.broadcast(start), "discovered_at", "left").withColumn(
+        spans = d.join(start, "discovered_at", "left").withColumn(
             "_i0", F.coalesce("_i0", F.lit(0).cast("long"))
         )
     else:
-        spans = d.join(F.broadcast(start), "discovered_at")
+        spans = d.join(start, "discovered_at")
     cells = spans.select(
         "topic",
         "partition",

@@ -26,7 +26,7 @@ from fanin.functions.columns import (
 )
 from fanin.operators import progress as prog
 from fanin.operators import registry
-from fanin.operators.joins import interval_lookup, latest_micros, materialize
+from fanin.operators.joins import bounded_broadcast, interval_lookup, latest_micros, materialize
 from fanin.plans.context import Replay
 from fanin.plans.oracle_views import PROGRESS_CTES, REPLAY_CTES, with_ctes
 
@@ -307,7 +307,7 @@ def group_report(spark: SparkSession, root: str) -> DataFrame:
 def watermark_holdback(spark: SparkSession, root: str) -> DataFrame:
     s = StreamReplay(spark, root)
     held = s.watermarks.where(F.col("watermark") < F.col("poll_ts")).select("poll_ts", "watermark")
-    p = s.progress.join(F.broadcast(held), "poll_ts").where(F.col("progress_before") == F.col("watermark"))
+    p = s.progress.join(bounded_broadcast(held), "poll_ts").where(F.col("progress_before") == F.col("watermark"))
     return p.select(
         "poll_ts",
         "topic",

@@ -209,7 +209,10 @@ class DynamicIngest:
         listing = materialize(discovery.partition_listing(snaps))
 
         # 1. discovery at the batch's valid polls
-        registry = self.registry().join(F.broadcast(polls.select("poll_ts")), "poll_ts", "left_semi")
+        batch_polls = polls.select("poll_ts")
+        if n_polls <= DEFAULT_BROADCAST_ROWS:
+            batch_polls = F.broadcast(batch_polls)
+        registry = self.registry().join(batch_polls, "poll_ts", "left_semi")
         expanded = discovery.expand_listing(registry, listing)
         known = prev.where(F.col("discovered_at").isNotNull()).select("topic", "partition")
         found = discovery.new_descriptors(expanded).join(known, ["topic", "partition"], "left_anti")
