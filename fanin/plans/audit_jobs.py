@@ -21,7 +21,7 @@ from fanin.functions.columns import (
 from fanin.operators import progress as prog
 from fanin.operators import records as rec
 from fanin.operators.discovery import partition_listing
-from fanin.operators.joins import interval_lookup, latest_micros
+from fanin.operators.joins import bounded_broadcast, interval_lookup, latest_micros
 from fanin.plans.context import Replay
 from fanin.plans.oracle_views import REPLAY_CTES, with_ctes
 
@@ -134,6 +134,31 @@ SELECT l.group_id, l.topic, l."partition", l.committed_offset, l.commit_ts, e.en
 FROM latest l LEFT JOIN ends e USING (topic, "partition")
 """
 
+CONSUMER_LAG_PER_POLL_SQL = with_ctes(
+    REPLAY_CTES,
+    """positions AS (
+  SELECT group_id, topic, "partition", commit_ts, max(committed_offset) AS committed_offset
+  FROM committed_offsets
+  WHERE group_id IS NOT NULL AND commit_ts IS NOT NULL AND committed_offset IS NOT NULL
+  GROUP BY ALL
+)""",
+    """first_commits AS (
+  SELECT group_id, topic, "partition", min(commit_ts) AS first_commit FROM positions GROUP BY ALL
+)""",
+    """cells AS (
+  SELECT f.group_id, l.topic, l."partition", l.poll_ts, l.end_offset
+  FROM first_commits f JOIN listing l ON l.topic = f.topic AND l."partition" = f."partition"
+  WHERE l.poll_ts >= f.first_commit
+)""",
+    body="""
+SELECT c.group_id, c.topic, c."partition", c.poll_ts, p.committed_offset, p.commit_ts, c.end_offset,
+       CASE WHEN p.committed_offset BETWEEN 0 AND c.end_offset THEN c.end_offset - p.committed_offset END AS lag,
+       coalesce(p.committed_offset BETWEEN 0 AND c.end_offset, false) AS valid
+FROM cells c ASOF JOIN positions p
+  ON c.group_id = p.group_id AND c.topic = p.topic AND c."partition" = p."partition" AND c.poll_ts >= p.commit_ts
+""",
+)
+
 COMMITTED_OFFSET_ANOMALIES_SQL = with_ctes(
     REPLAY_CTES,
     "commits AS (SELECT DISTINCT group_id, topic, \"partition\", committed_offset, commit_ts FROM committed_offsets)",
@@ -399,6 +424,73 @@ def consumer_group_lag(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def consumer_lag_per_poll(spark: SparkSession, root: str) -> DataFrame:
+    """Per group and partition, at every poll from the group's first commit to it on: the
+    latest commit at or before the poll and how far it trails the log end at that poll.
+
+    Charts lag over time where ``consumer_group_lag`` gives only the last poll. Polls
+    where the partition's end offset is unknown have no row. Commits without a group,
+    time or offset are ignored; of commits at the same time the larger offset counts.
+
+    The as-of join is one sort per (group, topic, partition): commit rows and poll rows
+    are unioned, ordered by time with a commit before a poll of the same time, and the
+    latest commit is carried forward onto each poll row. There is no range join; the
+    (group, partition) pairs are broadcast within the row bound, so the listing is not
+    shuffled for the join, and the one shuffle is on the window key, whose rows grow
+    with polls and commits, not with records.
+    """
+    r = Replay(spark, root)
+    key = ["group_id", "topic", "partition"]
+    commits = (
+        r.tables.committed_offsets()
+        .where(F.col("group_id").isNotNull())
+        .where(F.col("commit_ts").isNotNull() & F.col("committed_offset").isNotNull())
+        .groupBy(*key, "commit_ts")
+        .agg(F.max("committed_offset").alias("committed_offset"))
+    )
+    pairs = bounded_broadcast(commits.groupBy(*key).agg(F.min("commit_ts").alias("_first")))
+    polls = (
+        r.listing.select("topic", "partition", "poll_ts", "end_offset")
+        .join(pairs, ["topic", "partition"])
+        .where(F.col("poll_ts") >= F.col("_first"))
+        .select(
+            *key,
+            F.col("poll_ts").alias("_t"),
+            F.lit(1).alias("_kind"),
+            "end_offset",
+            F.lit(None).cast("long").alias("committed_offset"),
+            F.lit(None).cast("timestamp").alias("commit_ts"),
+        )
+    )
+    events = commits.select(
+        *key,
+        F.col("commit_ts").alias("_t"),
+        F.lit(0).alias("_kind"),
+        F.lit(None).cast("long").alias("end_offset"),
+        "committed_offset",
+        "commit_ts",
+    ).unionByName(polls)
+    w = Window.partitionBy(*key).orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = events.select(
+        *key,
+        "_t",
+        "_kind",
+        "end_offset",
+        F.last("committed_offset", ignorenulls=True).over(w).alias("committed_offset"),
+        F.last("commit_ts", ignorenulls=True).over(w).alias("commit_ts"),
+    ).where(F.col("_kind") == 1)
+    ok = (F.col("committed_offset") >= 0) & (F.col("committed_offset") <= F.col("end_offset"))
+    return carried.select(
+        *key,
+        F.col("_t").alias("poll_ts"),
+        "committed_offset",
+        "commit_ts",
+        "end_offset",
+        F.when(ok, F.col("end_offset") - F.col("committed_offset")).alias("lag"),
+        F.coalesce(ok, F.lit(False)).alias("valid"),
+    )
+
+
 def committed_offset_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Commits below 0 or beyond the partition's end offset at the first poll at or after the commit."""
     r = Replay(spark, root)
