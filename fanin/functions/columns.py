@@ -46,6 +46,13 @@ def has_event_time(
     return (col(timestamp_type) == F.lit(CREATE_TIME)) & col(timestamp).isNotNull()
 
 
+def has_append_time(
+    timestamp_type: Column | str = "timestampType", timestamp: Column | str = "timestamp"
+) -> Column:
+    """The broker stamped the record on append: type 1 with a timestamp present."""
+    return (col(timestamp_type) == F.lit(LOG_APPEND_TIME)) & col(timestamp).isNotNull()
+
+
 def floor_micros(ts: Column | str, unit_micros: int) -> Column:
     """Round a timestamp down to a whole multiple of ``unit_micros`` since the epoch."""
     us = F.unix_micros(col(ts))

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fanin.functions.columns import MICROS_PER_MINUTE, window_start
+from fanin.functions.columns import MICROS_PER_MINUTE, has_append_time, window_start
 from fanin.operators import records as rec
 from fanin.operators import windows as win
 from fanin.operators.discovery import EARLIEST
@@ -50,6 +50,17 @@ SELECT topic || '_' || CAST("partition" AS VARCHAR) AS group_key,
 FROM records WHERE tt = 0 AND ts IS NOT NULL GROUP BY ALL
 """
 
+WINDOW_COUNTS_BY_APPEND_TIME_SQL = with_ctes(
+    REPLAY_CTES,
+    body="""
+SELECT topic || '_' || CAST("partition" AS VARCHAR) AS group_key,
+       date_trunc('second', "timestamp") AS window_start,
+       date_trunc('second', "timestamp") + INTERVAL 1 SECOND AS window_end,
+       count(*) AS n_records
+FROM admitted WHERE timestampType = 1 AND "timestamp" IS NOT NULL GROUP BY ALL
+""",
+)
+
 # The record log with the broker schema, each (topic, partition, offset) once.
 MULTI_TOPIC_READ_SQL = """
 SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", timestampType FROM topic_records
@@ -231,6 +242,19 @@ def window_counts(spark: SparkSession, root: str) -> DataFrame:
     return win.count_windows(valid)
 
 
+def window_counts_by_append_time(spark: SparkSession, root: str) -> DataFrame:
+    """Exact count per key and one-second window of log-append time, over admitted records.
+
+    Records stamped by the broker (timestamp type 1) carry no create time, so the
+    ingestion rule sets them aside; this counts them on the time the broker gave them,
+    so that topics configured for log-append time can still be charted. Copies of a
+    record count once.
+    """
+    r = Replay(spark, root)
+    adm = rec.admit(r.raw("topic", "partition", "offset", "timestamp", "timestampType"), r.descriptors)
+    return win.count_windows(adm.where(has_append_time()), ts="timestamp")
+
+
 def archive_replay(spark: SparkSession, root: str) -> DataFrame:
     """Discovery, admission and exact one-second counts per key; lateness ignored."""
     return win.count_windows(Replay(spark, root).counted())
