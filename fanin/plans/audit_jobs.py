@@ -27,6 +27,8 @@ from fanin.plans.oracle_views import REPLAY_CTES, with_ctes
 
 DEFAULT_HOT_KEYS_K = 5
 DISORDER_QUANTILES = (0.5, 0.9, 0.99)
+# Span of one forward fill of commits onto polls (a day): bounds the rows one window task sorts.
+LAG_CHUNK_MICROS = 24 * 3600 * MICROS_PER_SECOND
 # Offsets per chunk of the running-maximum scan: bounds the rows one window task sorts.
 DISORDER_CHUNK_OFFSETS = 1 << 16
 
@@ -432,12 +434,13 @@ def consumer_lag_per_poll(spark: SparkSession, root: str) -> DataFrame:
     where the partition's end offset is unknown have no row. Commits without a group,
     time or offset are ignored; of commits at the same time the larger offset counts.
 
-    The as-of join is one sort per (group, topic, partition): commit rows and poll rows
-    are unioned, ordered by time with a commit before a poll of the same time, and the
-    latest commit is carried forward onto each poll row. There is no range join; the
-    (group, partition) pairs are broadcast within the row bound, so the listing is not
-    shuffled for the join, and the one shuffle is on the window key, whose rows grow
-    with polls and commits, not with records.
+    The as-of join is a forward fill: commit rows and poll rows are unioned, ordered
+    by time (a commit before a poll of the same time, a larger offset after a smaller
+    one) and the latest commit is carried onto each poll row. The fill runs per
+    (group, topic, partition, day), so one window task holds one day of a pair's polls
+    and commits however long the history; the latest commit of earlier days comes from
+    a table with one row per (pair, day). The (group, partition) pairs are broadcast
+    within the row bound, so the listing is not shuffled for the join.
     """
     r = Replay(spark, root)
     key = ["group_id", "topic", "partition"]
@@ -445,8 +448,7 @@ def consumer_lag_per_poll(spark: SparkSession, root: str) -> DataFrame:
         r.tables.committed_offsets()
         .where(F.col("group_id").isNotNull())
         .where(F.col("commit_ts").isNotNull() & F.col("committed_offset").isNotNull())
-        .groupBy(*key, "commit_ts")
-        .agg(F.max("committed_offset").alias("committed_offset"))
+        .select(*key, "committed_offset", "commit_ts")
     )
     pairs = bounded_broadcast(commits.groupBy(*key).agg(F.min("commit_ts").alias("_first")))
     polls = (
@@ -462,27 +464,50 @@ def consumer_lag_per_poll(spark: SparkSession, root: str) -> DataFrame:
             F.lit(None).cast("timestamp").alias("commit_ts"),
         )
     )
-    events = commits.select(
-        *key,
-        F.col("commit_ts").alias("_t"),
-        F.lit(0).alias("_kind"),
-        F.lit(None).cast("long").alias("end_offset"),
-        "committed_offset",
-        "commit_ts",
-    ).unionByName(polls)
-    w = Window.partitionBy(*key).orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = events.select(
+    events = (
+        commits.select(
+            *key,
+            F.col("commit_ts").alias("_t"),
+            F.lit(0).alias("_kind"),
+            F.lit(None).cast("long").alias("end_offset"),
+            "committed_offset",
+            "commit_ts",
+        )
+        .unionByName(polls)
+        .withColumn("_chunk", F.floor(F.unix_micros("_t") / F.lit(LAG_CHUNK_MICROS)))
+    )
+
+    # the latest commit of each (pair, day), then the latest of the days before each day
+    latest = F.struct(F.col("_t").alias("ts"), F.col("committed_offset").alias("offset"))
+    per_day = events.groupBy(*key, "_chunk").agg(F.max(F.when(F.col("_kind") == 0, latest)).alias("_last"))
+    before = Window.partitionBy(*key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried_in = per_day.select(*key, "_chunk", F.last("_last", ignorenulls=True).over(before).alias("_in"))
+
+    w = (
+        Window.partitionBy(*key, "_chunk")
+        .orderBy("_t", "_kind", "committed_offset")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    filled = events.select(
         *key,
+        "_chunk",
         "_t",
         "_kind",
         "end_offset",
-        F.last("committed_offset", ignorenulls=True).over(w).alias("committed_offset"),
-        F.last("commit_ts", ignorenulls=True).over(w).alias("commit_ts"),
+        F.last("committed_offset", ignorenulls=True).over(w).alias("_offset"),
+        F.last("commit_ts", ignorenulls=True).over(w).alias("_ts"),
     ).where(F.col("_kind") == 1)
-    ok = (F.col("committed_offset") >= 0) & (F.col("committed_offset") <= F.col("end_offset"))
-    return carried.select(
+    j = filled.join(carried_in, [*key, "_chunk"], "left").select(
         *key,
         F.col("_t").alias("poll_ts"),
+        F.coalesce("_offset", "_in.offset").alias("committed_offset"),
+        F.coalesce("_ts", "_in.ts").alias("commit_ts"),
+        "end_offset",
+    )
+    ok = (F.col("committed_offset") >= 0) & (F.col("committed_offset") <= F.col("end_offset"))
+    return j.select(
+        *key,
+        "poll_ts",
         "committed_offset",
         "commit_ts",
         "end_offset",

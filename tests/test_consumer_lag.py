@@ -12,6 +12,7 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from fanin.plans import audit_jobs
 
@@ -77,7 +78,10 @@ def _micros(v: dt.datetime) -> int:
     )
 
 
-def test_lag_per_poll_matches_python(spark, scratch_dir):
+@pytest.mark.parametrize("chunk_minutes", [24 * 60, 60, 7])
+def test_lag_per_poll_matches_python(spark, scratch_dir, monkeypatch, chunk_minutes):
+    # short fill spans make commits carry across many spans, some with polls only
+    monkeypatch.setattr(audit_jobs, "LAG_CHUNK_MICROS", chunk_minutes * 60 * 1_000_000)
     root = build(spark, os.path.join(scratch_dir, "archive"))
     spark.createDataFrame(commit_history(), COMMIT_SCHEMA).write.mode("overwrite").parquet(
         os.path.join(root, "committed_offsets.parquet")
