@@ -27,19 +27,39 @@ from pyspark.sql import functions as F
 from fanin.functions.columns import plus_micros, window_start
 from fanin.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, interval_lookup, order_index
 
+# Span of one sort over a partition's poll history (a day): bounds the rows one window task holds.
+HISTORY_CHUNK_MICROS = 24 * 3600 * 1_000_000
 
-def arrival_intervals(listing: DataFrame) -> DataFrame:
+
+def arrival_intervals(listing: DataFrame, chunk_micros: int = HISTORY_CHUNK_MICROS) -> DataFrame:
     """Per (topic, partition): offset ranges ``[lo, hi)`` first made readable at ``first_poll``.
 
     The running maximum of the end offset over polls gives, for any offset, the first
     poll whose end offset exceeds it (an end offset that goes back never un-reads
     records). ``lo`` is null for a partition's first range.
+
+    The running maximum is taken per (partition, day) and raised by the largest end
+    offset of the days before, from a table of one row per (partition, day), so one
+    window task sorts one day of one partition's polls however long the history.
     """
-    w = Window.partitionBy("topic", "partition").orderBy("poll_ts")
-    run = listing.select("topic", "partition", "poll_ts", "end_offset").withColumn(
-        "hi", F.max("end_offset").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    snaps = listing.select(
+        "topic",
+        "partition",
+        "poll_ts",
+        "end_offset",
+        F.floor(F.unix_micros("poll_ts") / F.lit(chunk_micros)).alias("_chunk"),
+    )
+    per_day = snaps.groupBy("topic", "partition", "_chunk").agg(F.max("end_offset").alias("_day_max"))
+    before = Window.partitionBy("topic", "partition").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_day.select("topic", "partition", "_chunk", F.max("_day_max").over(before).alias("_in"))
+    w = Window.partitionBy("topic", "partition", "_chunk").orderBy("poll_ts")
+    run = snaps.join(carried, ["topic", "partition", "_chunk"]).withColumn(
+        "hi",
+        F.greatest(
+            F.max("end_offset").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.col("_in")
+        ),
     )
-    run = run.withColumn("lo", F.lag("hi").over(w))
+    run = run.withColumn("lo", F.coalesce(F.lag("hi").over(w), F.col("_in")))
     return run.where(F.col("lo").isNull() | (F.col("hi") > F.col("lo"))).select(
         "topic", "partition", "lo", "hi", F.col("poll_ts").alias("first_poll")
     )

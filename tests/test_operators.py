@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fanin.operators import discovery, records, registry, windows
+from fanin.operators import discovery, progress, records, registry, windows
 from fanin.operators.joins import bounded_broadcast, interval_lookup, order_index
 from fanin.sources.tables import SchemaError
 
@@ -195,3 +195,21 @@ def test_null_descriptor_part_is_an_error(spark):
     df = spark.createDataFrame([(poll(0), None, 0)], "poll_ts timestamp, topic string, partition int")
     with pytest.raises(PySparkException):
         discovery.source_descriptors(df).collect()
+
+
+@pytest.mark.parametrize("chunk_minutes", [60, 7])
+def test_arrival_intervals_same_for_any_fill_span(spark, chunk_minutes):
+    # an end offset that goes back, one that stalls, and a partition with a single poll
+    t0 = dt.datetime(2026, 2, 3, 6, 0, 0)
+    ends = {("a", 0): [5, 5, 9, 7, 12, 12, 30], ("a", 1): [0, 3, 3, 8, 2, 9, 9], ("b", 0): [4]}
+    rows = [
+        (t0 + dt.timedelta(minutes=13 * i), t, p, 1, e) for (t, p), es in ends.items() for i, e in enumerate(es)
+    ]
+    listing = spark.createDataFrame(
+        rows, "poll_ts timestamp, topic string, partition int, leader int, end_offset long"
+    )
+    whole = progress.arrival_intervals(listing, chunk_micros=10 * 365 * 24 * 3600 * 1_000_000)
+    chunked = progress.arrival_intervals(listing, chunk_micros=chunk_minutes * 60 * 1_000_000)
+    assert sorted(map(tuple, chunked.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
+    a0 = whole.where("topic = 'a' AND partition = 0").collect()
+    assert sorted(((r.lo, r.hi) for r in a0), key=lambda x: x[1]) == [(None, 5), (5, 9), (9, 12), (12, 30)]
