@@ -22,8 +22,8 @@ from fanin.llm.arrays import HashArray, scrambled, sums_by_text, text_blocks
 from fanin.llm.tables import fold, read, sample
 
 ORDER = 4
-#: Texts that the models and their calibration learn from, over all languages together.
-SAMPLE_TEXTS = 4_000
+#: Texts of each language that its model and the calibration learn from.
+SAMPLE_TEXTS = 1_000
 PIECE = 1 << 20
 UNKNOWN = "und"
 _SPACE = 32
@@ -165,13 +165,14 @@ def fit(counts: pd.DataFrame) -> Models:
 def train(labelled: DataFrame, key: str = "doc_id", size: int = SAMPLE_TEXTS) -> Models:
     """Models from the columns `key`, text and lang; rows without a language or text are left out.
 
-    Learns from a sample of about `size` texts. One in five of them sets the sharpness of the scores
-    and, for each language, the highest cross-entropy at which a text is still accepted.
+    Learns from a sample of about `size` texts of each language. One in five of them sets the sharpness of
+    the scores and, for each language, the highest cross-entropy at which a text is still accepted.
+    Without any labelled text there are no languages to choose from.
     """
-    chosen = sample(labelled.where("lang is not null and text is not null"), key, size).select("text", "lang", (fold(key, 5) == 0).alias("apart"))
+    chosen = sample(labelled.where("lang is not null and text is not null"), key, size, "lang").select("text", "lang", (fold(key, 5) == 0).alias("apart"))
     counts = chosen.where("not apart").select("text", "lang").mapInArrow(_count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     if counts.empty:
-        raise ValueError("no labelled text to learn languages from")
+        return Models([], [], [], [], 0.0)
     models = fit(counts)
     apart = chosen.where("apart").select("text", "lang").toPandas()
     apart = apart[apart.lang.isin(models.languages)]
@@ -195,9 +196,12 @@ def _shares(entropy: np.ndarray, sharpness: float) -> np.ndarray:
 def identify(texts: DataFrame, models: Models, text: str = "text") -> DataFrame:
     """All columns but the text, with lang_pred, score (0 to 1), cross_entropy and accepted.
 
-    A null text and one without letters get `und`, score 0 and accepted false. Ties go to the language
-    that comes first by name. Repeated rows and other columns pass through.
+    A null text and one without letters get `und`, score 0 and accepted false, as do all texts if the models
+    know no language. Ties go to the language that comes first by name. Repeated rows and other columns pass
+    through.
     """
+    if not models.languages:
+        return texts.drop(text).selectExpr("*", f"'{UNKNOWN}' AS lang_pred", "0D AS score", "0D AS cross_entropy", "false AS accepted")
     kept = [f for f in texts.schema if f.name != text]
     found = "lang_pred string, score double, cross_entropy double, accepted boolean"
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), found])

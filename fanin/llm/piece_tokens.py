@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -104,7 +105,7 @@ def encode(texts: DataFrame, model: str, text: str = "text", digests: bool = Fal
             for whole in block[text].to_pylist():
                 ids, decoded = table.convert(whole or "")
                 ids = f"{ids} {end}" if ids else end
-                rows.append((ids.count(" ") + 1, sha(ids) if digests else [int(i) for i in ids.split(" ")], sha(decoded) if digests else decoded))
+                rows.append((ids.count(" ") + 1, sha(ids) if digests else np.fromstring(ids, np.int32, sep=" "), sha(decoded) if digests else decoded))
             new = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), (pa.int64(), pa.string() if digests else pa.list_(pa.int32()), pa.string()), strict=True)]
             yield pa.RecordBatch.from_arrays([*(block[f.name] for f in kept), *new], names)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanin.llm.arrays import Runs, counts_by_text, distinct_by_text, text_blocks, utf8
-from fanin.llm.tables import fold, read
+from fanin.llm.tables import fold, read, sample
 
 #: Labelled texts that the model learns from; of more, a sample by key hash.
 SAMPLE_TEXTS = 20_000
@@ -93,7 +93,9 @@ def _surface(slope: np.ndarray, curve: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 
 def fit(rows: np.ndarray, labels: np.ndarray) -> AdditiveModel:
-    """Fits the tables to labels 0 and 1. With one label only, every score is near that label."""
+    """Fits the tables to labels 0 and 1. With one label only, every score is near that label; with no rows it is 0.5."""
+    if not len(labels):
+        return AdditiveModel(0.0, [np.zeros(0)] * len(FEATURES), np.zeros((len(FEATURES), BINS)), [], np.zeros((0, COARSE, COARSE)))
     positive = (labels.sum() + 0.5) / (len(labels) + 1)
     edges = [np.unique(np.quantile(column, np.arange(1, BINS) / BINS)) for column in rows.T]
     model = AdditiveModel(float(np.log(positive / (1 - positive))), edges, np.zeros((len(edges), BINS)), [], np.zeros((0, COARSE, COARSE)))
@@ -137,19 +139,16 @@ def train(texts: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
 
     Learns from about `size` labelled texts at most, chosen by a hash of the key.
     """
-    labels = labels.select(key, label).where(F.col(label).isin(0, 1))
-    n = labels.count()
-    share = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) < int(min(1.0, size / max(n, 1)) * (1 << 30))
+    labels = sample(labels.select(key, label).where(F.col(label).isin(0, 1)), key, size)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
             yield pa.RecordBatch.from_arrays([block[key], pa.array(list(features(block)))], [key, "features"])
 
-    measured = texts.where(share).select(key, "text").mapInArrow(measure, f"{key} {dict(texts.dtypes)[key]}, features array<double>")
-    rows = measured.join(labels.where(share), key).orderBy(key).select("features", label).toPandas()
-    if rows.empty:
-        raise ValueError("no labelled text to learn quality from")
-    return fit(np.stack(rows.features), rows[label].to_numpy(float))
+    chosen = texts.select(key, "text").join(F.broadcast(labels.select(key)), key, "left_semi")  # at most about `size` keys
+    measured = chosen.mapInArrow(measure, f"{key} {dict(texts.dtypes)[key]}, features array<double>")
+    rows = measured.join(labels, key).orderBy(key).select("features", label).toPandas()
+    return fit(np.array(rows.features.to_list(), float), rows[label].to_numpy(float))
 
 
 def score(texts: DataFrame, model: AdditiveModel, text: str = "text", threshold: float = THRESHOLD, keep_text: bool = False) -> DataFrame:

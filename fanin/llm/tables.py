@@ -15,21 +15,28 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % folds
 
 
-def sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """About `size` rows, chosen by a hash of their key; all rows if there are fewer."""
-    n = rows.count()
-    if n <= size:
-        return rows
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) < int(size / n * (1 << 30)))
+def sample(rows: DataFrame, key: str, size: int, group: str | None = None) -> DataFrame:
+    """About `size` rows, or as many of each group, chosen by a hash of their key; all rows if there are fewer.
 
+    group: a column with few values, such as a language; its counts go through the driver.
+    """
+    place = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30))
+    share = lambda n: int(min(1.0, size / max(n, 1)) * (1 << 30))
+    if group is None:
+        return rows.where(place < share(rows.count()))
+    shares = [F.lit(x) for value, n in rows.groupBy(group).count().collect() for x in (value, share(n))]
+    return rows.where(place < F.create_map(*shares)[F.col(group)]) if shares else rows
 
-def cut(rows: DataFrame) -> DataFrame:
-    """The rows, computed once and kept in the session's checkpoint folder, which all executors share.
 
-    A session without one gets a folder of its own under its warehouse.
-    """
-    context = rows.sparkSession.sparkContext
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder that executors share, from `spark.checkpoint.dir`; without that setting, one under the warehouse."""
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = rows.sparkSession.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(folder or f"{rows.sparkSession.conf.get('spark.sql.warehouse.dir')}/checkpoints")
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
+    return context.getCheckpointDir()
+
+
+def cut(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the checkpoint folder, so that later steps don't compute them again."""
+    checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
