@@ -63,7 +63,8 @@ def templates(paths: DataFrame) -> DataFrame:
         merged = F.when(F.col("branches") > MOST_BRANCHES, "*").when(alike & (F.col("segment") != ""), "+").otherwise(F.col("segment"))
         named = branches.join(levels, ["host", "template"]).select("host", "template", "segment", merged.alias("merged"))
         rows = rows.join(named, ["host", "template", "segment"])
-        rows = rows.withColumn("template", F.when(F.size("segments") > depth, F.concat("template", F.lit("/"), "merged")).otherwise(F.col("template"))).drop("merged", "segment")
+        longer = F.when(F.size("segments") > depth, F.concat("template", F.lit("/"), "merged")).otherwise(F.col("template"))
+        rows = cut(rows.withColumn("template", longer).drop("merged", "segment"))  # each level builds on the last twice
     rows = rows.withColumn("template", F.when(F.size("segments") > DEPTH, F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
     purity = (F.sum("bad") + PRIOR * PRIOR_LABELS) / (F.sum("labelled") + PRIOR_LABELS)
     judged = rows.groupBy("host", "template").agg(purity.alias("purity"))
