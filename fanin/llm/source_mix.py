@@ -16,7 +16,7 @@ from fanin.llm.tables import cut, read
 
 WEIGHTS, SHARE, MOST = (3, 1, 2), 1.5, 2
 #: Words in a block, blocks in an output shard on average, slots that one row unfolds to, rows in a running sum.
-BLOCK, SHARD, STRIDE, RUN = 128, 8_192, 50_000, 20_000
+BLOCK, SHARD, STRIDE, RUN = 128, 8_192, 50_000, 2_000
 ROUNDS = 12
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -85,7 +85,7 @@ def pieces(placed: DataFrame, sources: DataFrame) -> DataFrame:
     """What the mix takes of each row: id, round, shard, first word (from 0) and number of words."""
     end = F.col("start") + F.col("size")
     cuts = placed.where("size > 0").select("rank", "id", "start", "size", F.explode(F.sequence(F.floor(F.col("start") / BLOCK), F.floor((end - 1) / BLOCK))).alias("block"))
-    joined = cuts.join(slots(sources), ["rank", "block"])
+    joined = cuts.join(slots(sources).hint("merge"), ["rank", "block"])  # grows with the texts, so it is never broadcast
     first = F.greatest(F.col("block") * BLOCK, "start")
     return joined.select("id", "round", "shard", (first - F.col("start")).alias("first"), (F.least((F.col("block") + 1) * BLOCK, end) - first).alias("words"))
 
