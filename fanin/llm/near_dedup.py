@@ -3,7 +3,8 @@
 Words are compared in lower case without punctuation. For each of several hash functions, a text's
 sketch holds the few shingles of five words with the smallest hashes, in the order of the text. A
 shingle that repeats counts with its occurrence number, so order and repetition both matter. Texts that
-share a sketch are candidates. An alignment of their words then decides.
+share a sketch are candidates. An alignment then decides: two texts are near duplicates if it matches 0.9 of
+the longer one's words, as after scattered edits, or 0.8 of all their shingles, as after an inserted passage.
 """
 
 from __future__ import annotations
@@ -22,10 +23,11 @@ from fanin.llm.arrays import scrambled, text_blocks
 from fanin.llm.graph import components
 from fanin.llm.tables import cut, read
 
-SHINGLE, SKETCHES, MINIMA, SIMILARITY = 5, 20, 3, 0.8
-#: Hash functions whose minima, four bits each, form a text's signature. Texts with 0.6 of their shingles in
-#: common agree in 40 of 64 on average; candidates that agree in fewer than LEAST_AGREEING are not aligned.
-SIGNATURE, LEAST_AGREEING = 64, 26
+SHINGLE, SKETCHES, MINIMA = 5, 20, 3
+SAME_SHINGLES, SAME_WORDS = 0.8, 0.9
+#: Hash functions whose minima over a text's words, four bits each, form its signature. Texts that just count as
+#: near duplicates agree in 104 on average. Candidates that agree in fewer than LEAST_AGREEING are not aligned.
+SIGNATURE, LEAST_AGREEING = 128, 94
 _WORDS = re.compile(r"\w+")
 
 
@@ -38,10 +40,20 @@ def _seeds() -> np.ndarray:
     return np.random.default_rng(7_919).integers(1, 2**63, SIGNATURE, dtype=np.uint64)
 
 
-def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all texts' shingles with their occurrence number, and where each text starts.
+def _numbered(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """New hashes that tell a text's equal ones apart by their occurrence number."""
+    order = np.lexsort((hashes, owner))  # stable, so equal ones keep their order in the text
+    same = np.concatenate([[False], (hashes[order][1:] == hashes[order][:-1]) & (owner[order][1:] == owner[order][:-1])])
+    places = np.arange(len(order))
+    numbered = np.empty_like(hashes)
+    numbered[order] = scrambled(hashes[order] + (places - np.maximum.accumulate(np.where(same, 0, places))).astype(np.uint64))
+    return numbered
 
-    A text of fewer words has one shingle of them all.
+
+def hashed(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all texts' words and where each text starts, then the same of their shingles.
+
+    A text of fewer words than a shingle has one shingle of them all.
     """
     lists = [words(t) or [""] for t in texts]
     ids: dict[str, int] = {}
@@ -49,65 +61,52 @@ def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     raw = np.array([xxhash.xxh3_64_intdigest(w.encode()) for w in ids], np.uint64)[codes]
     sizes = np.array([len(ws) for ws in lists])
     starts = np.concatenate([[0], np.cumsum(sizes)])
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    place = np.arange(len(raw)) - starts[owner]
+    left = sizes[owner] - place
     total = np.zeros(len(raw), np.uint64)
-    place = np.arange(len(raw)) - np.repeat(starts[:-1], sizes)
-    left = np.repeat(sizes, sizes) - place
     for k in range(SHINGLE):
         ahead = np.zeros(len(raw), np.uint64)
-        ahead[: len(raw) - k] = raw[k:]
+        ahead[: max(0, len(raw) - k)] = raw[k:]
         total = scrambled(total + np.where(left > k, ahead, np.uint64(k + 1)))
     kept = (left >= SHINGLE) | (place == 0)
-    total, owner = total[kept], np.repeat(np.arange(len(texts)), sizes)[kept]
-    order = np.lexsort((total, owner))  # stable, so equal shingles keep their order in the text
-    same = np.concatenate([[False], (total[order][1:] == total[order][:-1]) & (owner[order][1:] == owner[order][:-1])])
-    run = np.arange(len(order)) - np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
-    numbered = np.empty_like(total)
-    numbered[order] = scrambled(total[order] + run.astype(np.uint64))
-    return numbered, np.searchsorted(owner, np.arange(len(texts) + 1))
-
-
-def sketches(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """SKETCHES numbers for each text, and its signature as SIGNATURE / 16 numbers of 64 bits."""
-    seeds, first = _seeds(), starts[:-1]
+    return _numbered(raw, owner), starts, _numbered(total[kept], owner[kept]), np.searchsorted(owner[kept], np.arange(len(texts) + 1))
+
+
+def signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each text's signature as SIGNATURE / 16 numbers of 64 bits."""
+    marks = np.zeros((len(starts) - 1, SIGNATURE // 16), np.uint64)
+    for k, seed in enumerate(_seeds()):
+        least = np.minimum.reduceat(scrambled(hashes ^ seed), starts[:-1])
+        marks[:, k // 16] |= (least & np.uint64(15)) << np.uint64(k % 16 * 4)
+    return marks
+
+
+def sketches(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """SKETCHES numbers for each text."""
+    first = starts[:-1]
     owner = np.repeat(np.arange(len(first)), np.diff(starts))
     found = np.empty((len(first), SKETCHES), np.uint64)
-    marks = np.zeros((len(first), SIGNATURE // 16), np.uint64)
     highest = np.uint64(2**64 - 1)
-    for k in range(SIGNATURE):
-        ranks = scrambled(hashes ^ seeds[k])
-        least = np.minimum.reduceat(ranks, first)
-        marks[:, k // 16] |= (least & np.uint64(15)) << np.uint64(k % 16 * 4)
-        if k >= SKETCHES:
-            continue
+    for k in range(SKETCHES):
+        ranks = scrambled(hashes ^ _seeds()[k])
         places = np.full((len(first), MINIMA), len(hashes))
         for m in range(MINIMA):
-            at = np.flatnonzero(ranks == least[owner])
+            at = np.flatnonzero(ranks == np.minimum.reduceat(ranks, first)[owner])
             at = at[ranks[at] != highest]
             places[owner[at], m] = at
             ranks[at] = highest
-            if m + 1 < MINIMA:
-                least = np.minimum.reduceat(ranks, first)
         places.sort(axis=1)
         chosen = np.append(hashes, np.uint64(0))[places]
         total = np.full(len(first), k + 1, np.uint64)
         for m in range(MINIMA):
             total = scrambled(total + chosen[:, m])
         found[:, k] = total
-    return found, marks
+    return found
 
 
-def similarity(a: list[str], b: list[str], least: float = SIMILARITY) -> float:
-    """Words that an alignment of both lists matches, over the length of the longer list; 0 if below `least`.
-
-    Matches lie in the band that a similarity of `least` allows: no word moves further than the words that
-    may be missing.
-    """
-    longer = max(len(a), len(b))
-    if not longer:
-        return 1.0
-    band = int(longer * (1 - least) + 1e-9)
-    if longer - min(len(a), len(b)) > band:
-        return 0.0
+def matched(a: list, b: list, band: int) -> int:
+    """The most entries that an alignment of both lists can match, none of them moving by more than `band` places."""
     start = 0
     while start < min(len(a), len(b)) and a[start] == b[start]:
         start += 1
@@ -116,24 +115,39 @@ def similarity(a: list[str], b: list[str], least: float = SIMILARITY) -> float:
         end += 1
     a, b = a[start : len(a) - end], b[start : len(b) - end]
     # Longest common subsequence, a row at a time as the bits of a number; the window keeps to the band.
-    places: dict[str, int] = {}
-    for i, word in enumerate(a):
-        places[word] = places.get(word, 0) | 1 << i
+    places: dict = {}
+    for i, entry in enumerate(a):
+        places[entry] = places.get(entry, 0) | 1 << i
     full = (1 << len(a)) - 1
     row, window = full, (1 << 2 * band + 1) - 1
-    for j, word in enumerate(b):
-        if match := places.get(word, 0) & (window << j >> band):
+    for j, entry in enumerate(b):
+        if match := places.get(entry, 0) & (window << j >> band):
             step = row & match
             row = (row + step | row - step) & full
-    matched = (start + end + len(a) - row.bit_count()) / longer
-    return matched if matched >= least else 0.0
+    return start + end + len(a) - row.bit_count()
+
+
+def near(a: list[str], b: list[str]) -> bool:
+    """Whether two texts, as lists of words, are near duplicates."""
+    longer = max(len(a), len(b))
+    band = int(longer * (1 - SAME_SHINGLES)) + SHINGLE
+    if longer - min(len(a), len(b)) > band:
+        return False
+    same = matched(a, b, band)
+    if same >= SAME_WORDS * longer:
+        return True
+    if same < SAME_SHINGLES * longer - SHINGLE:
+        return False
+    a, b = ([tuple(w[i : i + SHINGLE]) for i in range(max(1, len(w) - SHINGLE + 1))] for w in (a, b))
+    same = matched(a, b, band)
+    return same >= SAME_SHINGLES * (len(a) + len(b) - same)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, "text"):
         texts = block["text"].to_pylist()
-        hashes, starts = shingles(texts)
-        found, marks = sketches(hashes, starts)
+        by_word, word_starts, by_shingle, shingle_starts = hashed(texts)
+        found, marks = sketches(by_shingle, shingle_starts), signatures(by_word, word_starts)
         same = [xxhash.xxh3_128_digest(" ".join(words(t)).encode()) for t in texts]
         columns = [block["id"], pa.array(same), pa.array(list(found.view(np.int64))), pa.array(list(marks.view(np.int64)))]
         yield pa.RecordBatch.from_arrays(columns, ["id", "same", "sketches", "marks"])
@@ -147,7 +161,7 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b, text_a, text_b in zip(*(block[c].to_pylist() for c in ("a", "b", "text_a", "text_b")), strict=True):
             if a != last[0]:
                 last = (a, words(text_a))
-            found.append(similarity(last[1], words(text_b)) > 0)
+            found.append(near(last[1], words(text_b)))
         yield pa.RecordBatch.from_arrays([block["a"], block["b"]], ["a", "b"]).filter(pa.array(found, pa.bool_()))
 
 
@@ -172,9 +186,8 @@ def _agreeing(a: str, b: str) -> Column:
 def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For every row: its key, keep_id, group_size and kept.
 
-    Two texts are linked if an alignment matches at least SIMILARITY of the longer one's words. A group is
-    what links connect; its smallest key stays. Null, empty and wordless texts form one group. Texts under
-    five words are near duplicates only if they share most words. A repeated key is one member of its group
+    A group is what near duplicates connect; its smallest key stays. Null, empty and wordless texts form one
+    group. Texts under five words are near duplicates only if their words are equal. A repeated key is one member of its group
     and as many rows of the result. An empty table gives an empty result.
 
     Each text is first aligned with the smallest key among those that share a sketch with it. What this leaves
@@ -187,21 +200,22 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -
     members = sketched.select("id", "same").join(classes, "same").select("id", "first")
     distinct = cut(sketched.join(classes.select(F.col("first").alias("id"), "same"), ["id", "same"]).dropDuplicates(["id"]).drop("same"))
 
-    entries = distinct.select("id", "marks", F.explode("sketches").alias("sketch"))
-    leaders = entries.groupBy("sketch").agg(F.min_by(F.struct("id", "marks"), "id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = cut(entries.join(leaders, "sketch").select("sketch", "id", "marks", "leader"))
-    fits = _agreeing("marks", "leader.marks") >= LEAST_AGREEING
-    first_pairs = shared.where("id != leader.id").where(fits).select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct()
-    links = cut(_verified(first_pairs, texts))
+    entries = distinct.select("id", F.explode("sketches").alias("sketch"))
+    leaders = entries.groupBy("sketch").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = cut(entries.join(leaders, "sketch"))
+    first_pairs = shared.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    signed = lambda name: distinct.select(F.col("id").alias(name), F.col("marks").alias(f"marks_{name}"))
+    fitting = _agreeing("marks_a", "marks_b") >= LEAST_AGREEING
+    links = cut(_verified(first_pairs.join(signed("b"), "b").join(signed("a"), "a").where(fitting).select("a", "b"), texts))
 
     found = components(links)
     group = lambda name, alias: found.select(F.col("id").alias(name), F.col("component").alias(alias))
-    placed = shared.select("sketch", "id", "marks", F.col("leader.id").alias("leader")).join(group("id", "own"), "id", "left").join(group("leader", "leading"), "leader", "left")
-    placed = placed.select("sketch", "id", "marks", F.coalesce("own", "id").alias("own"), F.coalesce("leading", "leader").alias("leading"))
-    apart = placed.where("own != leading").select("sketch", F.col("id").alias("b"), F.col("marks").alias("marks_b"), F.col("own").alias("own_b"))
-    others = placed.select("sketch", F.col("id").alias("a"), F.col("marks").alias("marks_a"), "own", "leading")
+    placed = shared.join(group("id", "own"), "id", "left").join(group("leader", "leading"), "leader", "left")
+    placed = cut(placed.select("sketch", "id", F.coalesce("own", "id").alias("own"), F.coalesce("leading", "leader").alias("leading")))
+    apart = placed.where("own != leading").select("sketch", F.col("id").alias("b"), F.col("own").alias("own_b")).join(signed("b"), "b")
+    others = placed.withColumnRenamed("id", "a").join(apart.select("sketch").distinct(), "sketch", "left_semi").join(signed("a"), "a")
     once = F.expr("own = leading OR a < b")
-    rest = apart.join(others, (apart.sketch == others.sketch) & (F.col("own") != F.col("own_b")) & once & (_agreeing("marks_a", "marks_b") >= LEAST_AGREEING))
+    rest = apart.join(others, (apart.sketch == others.sketch) & (F.col("own") != F.col("own_b")) & once & fitting)
     rest_pairs = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(first_pairs, ["a", "b"], "left_anti")
     found = components(links.unionByName(cut(_verified(rest_pairs, texts))))
 
