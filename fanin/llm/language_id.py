@@ -73,7 +73,8 @@ class Models:
     log_p: list[np.ndarray]
     #: Log weight that a context leaves to the next shorter one; 0 where the language never had the context.
     log_rest: list[np.ndarray]
-    log_new: float
+    #: Log probability, in each language, of a character that no language's texts had.
+    log_new: np.ndarray
     sharpness: float = 1.0
     limits: np.ndarray | None = None
 
@@ -132,6 +133,7 @@ def fit(counts: pd.DataFrame) -> Models:
         tables.insert(0, longer.assign(gram=longer.gram.str[1:]).groupby(["lang", "gram"]).size().rename("n").reset_index())
     alphabet = tables[0].gram.nunique() + 1
     levels, log_p, log_rest, shorter = [], [], [], None
+    log_new = np.zeros(len(languages))
     for n, table in enumerate(tables, 1):
         written = np.unique(table.gram.to_numpy(str))
         place = pd.Series(np.arange(len(written)), written)
@@ -143,10 +145,12 @@ def fit(counts: pd.DataFrame) -> Models:
         p = np.empty((len(written), len(languages)))
         tails, heads = [g[1:] for g in written], [g[:-1] for g in written]
         for k in range(len(languages)):
-            left = rest.get(k, pd.Series(dtype=float)) if k in rest.index.get_level_values(0) else pd.Series(dtype=float)
+            left = rest.xs(k)
             lower = 1 / alphabet if shorter is None else shorter[k].reindex(tails).to_numpy()
             p[:, k] = left.reindex(heads).fillna(1.0).to_numpy() * lower
-            if n > 1:
+            if n == 1:
+                log_new[k] = np.log(left[""] / alphabet)
+            else:
                 weights = np.ones(len(before))
                 here = before.reindex(left.index)
                 weights[here[here.notna()].astype(int)] = left[here.notna().to_numpy()]
@@ -159,7 +163,7 @@ def fit(counts: pd.DataFrame) -> Models:
         levels.append(HashArray(hashes[order]))
         log_p.append(np.log(p[order]).astype(np.float32))
         log_rest.append(np.zeros((len(written), len(languages)), np.float32))
-    return Models(languages, levels, log_p, log_rest, float(-np.log(alphabet)))
+    return Models(languages, levels, log_p, log_rest, log_new)
 
 
 def train(labelled: DataFrame, key: str = "doc_id", size: int = SAMPLE_TEXTS) -> Models:
@@ -172,7 +176,7 @@ def train(labelled: DataFrame, key: str = "doc_id", size: int = SAMPLE_TEXTS) ->
     chosen = sample(labelled.where("lang is not null and text is not null"), key, size, "lang").select("text", "lang", (fold(key, 5) == 0).alias("apart"))
     counts = chosen.where("not apart").select("text", "lang").mapInArrow(_count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     if counts.empty:
-        return Models([], [], [], [], 0.0)
+        return Models([], [], [], [], np.zeros(0))
     models = fit(counts)
     apart = chosen.where("apart").select("text", "lang").toPandas()
     apart = apart[apart.lang.isin(models.languages)]
