@@ -16,27 +16,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fanin.session import checkpoint_root
+
 # Rows a broadcast side may hold. Metadata-derived sides (descriptors, offset
 # intervals, watermark series) grow with partitions and polls, not with records.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for reuse by later jobs.
+    """Compute ``df`` once for reuse by later steps, in the session's checkpoint folder.
 
-    With a checkpoint folder set on the session (``spark.checkpoint.dir`` or
-    ``setCheckpointDir``), the rows are written there and the lineage is cut, so a lost
-    executor costs no recomputation. Otherwise the rows are cached and a lost block is
-    recomputed from its lineage.
+    A lost executor costs no recomputation. Nothing stays cached, so a later read of the
+    same tables sees files that have arrived since.
     """
-    cached = df.cache()
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        # the write reads the cached rows instead of computing them a second time
-        saved = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return saved
-    cached.count()
-    return cached
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def latest_micros(df: DataFrame, ts_col: str) -> int | None:

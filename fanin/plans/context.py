@@ -38,13 +38,13 @@ class Replay:
 
     @cached_property
     def partition_meta(self) -> DataFrame:
-        """Partition metadata snapshots; a fixed-size table, kept in memory for the job."""
-        return self.tables.partition_meta().cache()
+        """Partition metadata snapshots."""
+        return self.tables.partition_meta()
 
     @cached_property
     def listing(self) -> DataFrame:
-        """Available partitions per poll; kept in memory, as most steps start from it."""
-        return discovery.partition_listing(self.partition_meta).cache()
+        """Available partitions per poll; computed once, as most steps start from it."""
+        return materialize(discovery.partition_listing(self.partition_meta))
 
     @cached_property
     def valid_registry(self) -> DataFrame:

@@ -16,7 +16,7 @@ from fanin.functions.columns import MICROS_PER_MINUTE, has_append_time, window_s
 from fanin.operators import records as rec
 from fanin.operators import windows as win
 from fanin.operators.discovery import EARLIEST
-from fanin.operators.joins import bounded_broadcast
+from fanin.operators.joins import bounded_broadcast, interval_lookup
 from fanin.plans.context import Replay
 from fanin.plans.oracle_views import REPLAY_CTES, with_ctes
 
@@ -191,13 +191,17 @@ def multi_topic_read(spark: SparkSession, root: str) -> DataFrame:
 
 
 def committed_only_read(spark: SparkSession, root: str) -> DataFrame:
-    """Records a read_committed consumer delivers.
+    """Archived records but those written by transactions that were aborted or are still open.
 
-    The archive holds what the broker delivered to a read_committed reader, so no
-    aborted or open transaction remains in it and each record is read once. A live
-    broker read gets the same isolation through ``sources.kafka.reader_options``.
+    A live broker read gets the same isolation through ``sources.kafka.reader_options``.
     """
-    return rec.multi_topic_read(Replay(spark, root).tables.raw_records())
+    tables = Replay(spark, root).tables
+    open_or_aborted = tables.read("producer_transactions").where("state != 'committed'").select("txn_id")
+    ranges = tables.read("transaction_batches").join(open_or_aborted, "txn_id", "left_semi")
+    hidden = ranges.selectExpr("topic", "partition", "first_offset AS lo", "last_offset + 1 AS hi", "true AS hidden").distinct()
+    records = rec.multi_topic_read(tables.raw_records())
+    marked = interval_lookup(records, F.col("offset"), hidden, keys=["topic", "partition"], payload=["hidden"], how="left")
+    return marked.where("hidden IS NULL").select(*records.columns)
 
 
 def admit_records(spark: SparkSession, root: str) -> DataFrame:

@@ -2,13 +2,12 @@
 
 Working data (stream checkpoints, state tables, side outputs) goes under the
 cluster's shared checkpoint folder: ``spark.checkpoint.dir`` or the folder set with
-``SparkContext.setCheckpointDir``. Only a local-mode session without one gets a
-fresh temporary folder; on a cluster the setting is required.
+``SparkContext.setCheckpointDir``. A session without one uses a folder under its
+warehouse, which all executors share too.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,7 +21,7 @@ RECOMMENDED_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings above where the session leaves them at their defaults."""
+    """Apply the settings above to the session, whatever it had before."""
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)
     return spark
@@ -36,9 +35,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
         return root
-    if not sc.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="fanin-checkpoints-")
+    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     sc.setCheckpointDir(root)
     return root
 

@@ -17,14 +17,11 @@ import json
 import re
 from collections.abc import Iterable
 
-# Consumer settings of the ingestion job: committed reads only, no automatic offset
-# commits, a 512 KiB receive buffer, and reading from the end of the log when the
-# group has no position.
+# Consumer settings of the ingestion job: committed reads only and a 512 KiB receive
+# buffer. Spark keeps offsets itself and refuses consumer options about them.
 CONSUMER_SETTINGS = {
     "kafka.isolation.level": "read_committed",
-    "kafka.enable.auto.commit": "false",
     "kafka.receive.buffer.bytes": str(512 * 1024),
-    "kafka.auto.offset.reset": "latest",
 }
 
 
@@ -43,7 +40,6 @@ def reader_options(bootstrap_servers: str, topics: Iterable[str], group_id: str
         "subscribePattern": exact_pattern(topics),
         "kafka.group.id": group_id,
         "startingOffsets": "latest",
-        "failOnDataLoss": "false",
         "includeHeaders": "true",
     }
     opts.update(CONSUMER_SETTINGS)

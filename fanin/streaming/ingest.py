@@ -51,7 +51,7 @@ from fanin.operators import discovery
 from fanin.operators import progress as prog
 from fanin.operators import records as rec
 from fanin.operators.discovery import DEFAULT_GROUP_ID, EARLIEST, LATEST
-from fanin.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, interval_lookup, materialize
+from fanin.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, interval_lookup, latest_micros, materialize
 from fanin.session import run_dir
 from fanin.sources import kafka
 from fanin.sources.streams import table_stream
@@ -74,6 +74,16 @@ PARTITION_STATE = T.StructType(
     ]
 )
 
+HELD_STATE = T.StructType(
+    [
+        T.StructField("poll_ts", T.TimestampType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("leader", T.IntegerType()),
+        T.StructField("end_offset", T.LongType()),
+    ]
+)
+
 PENDING_STATE = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -92,14 +102,15 @@ class ArchiveRangeReader:
     pruned to the listed topics.
     """
 
-    def __init__(self, records: DataFrame):
-        self.records = records.select(*schemas.RAW_RECORD_FIELDS)
+    def __init__(self, records: Callable[[], DataFrame]):
+        """``records`` returns a fresh read of the log, with the files that have arrived by then."""
+        self.records = records
 
     def read(self, ranges: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
         r = ranges.select("topic", "partition", "lo", "hi")
         if r.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
             r = F.broadcast(r)
-        log_records = self.records
+        log_records = self.records().select(*schemas.RAW_RECORD_FIELDS)
         narrowed = rec.topic_filter(ranges)
         if narrowed is not None:
             log_records = log_records.where(narrowed)
@@ -153,7 +164,11 @@ class IngestLayout:
 class DynamicIngest:
     """``foreachBatch`` processor of the metadata stream; see the module docstring.
 
-    ``registry`` returns a fresh read of the registry snapshots on every call.
+    ``registry`` and ``committed_offsets`` return a fresh read of their tables on every call.
+
+    A poll's snapshots may come in several files and batches. Its rows are held back until
+    both the metadata and the registry show a later poll, so a poll is always processed
+    whole. ``flush`` processes what is held when no more polls will come.
     """
 
     def __init__(
@@ -162,7 +177,7 @@ class DynamicIngest:
         layout: IngestLayout,
         registry: Callable[[], DataFrame],
         records: ArchiveRangeReader | BrokerRangeReader,
-        committed_offsets: DataFrame | None = None,
+        committed_offsets: Callable[[], DataFrame] | None = None,
         group_id: str = DEFAULT_GROUP_ID,
         policy: str = LATEST,
     ):
@@ -176,15 +191,13 @@ class DynamicIngest:
         self.commits = None if policy == EARLIEST else committed_offsets
         self.group_id = group_id
         self.policy = policy
+        self.last_batch = -1
 
     # state ------------------------------------------------------------------------
     def _read_state(self, name: str, schema: T.StructType, version: int) -> DataFrame:
         if version < 0:
             return self.spark.createDataFrame([], schema)
-        try:
-            return self.spark.read.schema(schema).parquet(self.layout.state(name, version))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.layout.state(name, version))  # fails if it is missing
 
     def _write(self, df: DataFrame, path: str) -> None:
         df.write.mode("overwrite").parquet(path)
@@ -192,21 +205,38 @@ class DynamicIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id)
 
+    def flush(self) -> None:
+        """Process the polls still held, after the last batch of a bounded replay.
+
+        The result is written as the next batch. If the stream goes on later, that batch replaces it.
+        """
+        if self.last_batch >= 0:
+            self.process(self.spark.createDataFrame([], HELD_STATE), self.last_batch + 1, final=True)
+
     # one batch of polls -----------------------------------------------------------
-    def process(self, snapshots: DataFrame, batch_id: int) -> None:
+    def process(self, snapshots: DataFrame, batch_id: int, final: bool = False) -> None:
+        self.last_batch = batch_id
         prev = self._read_state("partitions", PARTITION_STATE, batch_id - 1)
         pending_prev = self._read_state("pending", PENDING_STATE, batch_id - 1)
         last_done = prev.agg(F.max(F.unix_micros("last_poll"))).first()[0]
-        snaps = snapshots.select("poll_ts", "topic", "partition", "leader", "end_offset")
+        snaps = snapshots.select(*HELD_STATE.fieldNames())
+        snaps = snaps.unionByName(self._read_state("held", HELD_STATE, batch_id - 1))
         if last_done is not None:
             snaps = snaps.where(F.unix_micros("poll_ts") > F.lit(last_done))  # a poll is processed once
         snaps = materialize(snaps)
+        whole = F.lit(True)
+        if not final:
+            newest = [latest_micros(snaps, "poll_ts"), latest_micros(self.registry(), "poll_ts")]
+            whole = F.unix_micros("poll_ts") < F.lit(None if None in newest else min(newest))
+        self._write(snaps.where(~F.coalesce(whole, F.lit(False))), self.layout.state("held", batch_id))
+        snaps = snaps.where(whole)
         polls = materialize(prog.indexed_polls(snaps))
         n_polls = polls.count()
         if n_polls == 0:
             self._carry(prev, pending_prev, batch_id)
             return
         listing = materialize(discovery.partition_listing(snaps))
+        first_poll = polls.agg(F.min(F.unix_micros("poll_ts"))).first()[0]
 
         # 1. discovery at the batch's valid polls
         batch_polls = polls.select("poll_ts")
@@ -216,7 +246,7 @@ class DynamicIngest:
         expanded = discovery.expand_listing(registry, listing)
         known = prev.where(F.col("discovered_at").isNotNull()).select("topic", "partition")
         found = discovery.new_descriptors(expanded).join(known, ["topic", "partition"], "left_anti")
-        new = discovery.start_offsets(found, listing, self.commits, self.group_id, self.policy, listed=True)
+        new = discovery.start_offsets(found, listing, self.commits and self.commits(), self.group_id, self.policy, listed=True)
         new = materialize(new)
         report = discovery.discovery_report(registry, snaps)
         self._write(report, self.layout.batch_output("discovery_report", batch_id))
@@ -262,11 +292,12 @@ class DynamicIngest:
         read = self.records.read(ranges).join(
             bounded_broadcast(descriptors.select("topic", "partition", "discovered_at")), ["topic", "partition"]
         )
+        # records that reached the archive after their poll was processed count for this batch's first poll;
         # records readable before this batch (a backlog below a new partition's end) are read
         # at its discovery; the rest at the poll that made them readable
         read = interval_lookup(
             read, F.col("offset"), intervals, keys=["topic", "partition"], payload=["first_poll"], how="left"
-        ).withColumn("batch_poll", F.greatest("discovered_at", "first_poll")).drop("first_poll")
+        ).withColumn("batch_poll", F.greatest("discovered_at", "first_poll", ts_from_micros(first_poll))).drop("first_poll")
         read = materialize(read)
 
         # 3-4. watermark at each poll of the batch, quarantine and lateness
@@ -330,7 +361,7 @@ class DynamicIngest:
             "log_hi",
             "discovered_at",
             "start_offset",
-            F.when(F.col("discovered_at").isNotNull(), F.greatest("read_to", "start_offset", "log_hi")).alias(
+            F.when(F.col("discovered_at").isNotNull(), F.greatest("read_to", "start_offset", F.col("_last") + 1)).alias(
                 "read_to"
             ),
             (F.coalesce("n_read", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("long").alias("n_read"),
@@ -339,8 +370,6 @@ class DynamicIngest:
             ts_from_micros(last_poll).alias("last_poll"),
         )
         self._write(nxt, self.layout.state("partitions", batch_id))
-        for df in (snaps, polls, listing, new, descriptors, state, read, wm, windows):
-            df.unpersist()  # releases cached rows where no checkpoint folder is set
         log.info("batch %d: %d polls processed up to %s", batch_id, n_polls, last_poll)
 
     def _carry(self, prev: DataFrame, pending: DataFrame, batch_id: int) -> None:
@@ -394,11 +423,12 @@ def dynamic_topic_ingest(spark: SparkSession, root: str) -> DataFrame:
         spark,
         layout,
         registry=lambda: archive(spark, root).registry(),
-        records=ArchiveRangeReader(tables.raw_records()),
-        committed_offsets=tables.committed_offsets(),
+        records=ArchiveRangeReader(tables.raw_records),
+        committed_offsets=tables.committed_offsets,
     )
     snapshots = table_stream(spark, table_path(root, "partition_meta"))
     start(spark, snapshots, job, f"{work}/checkpoint", available_now=True).awaitTermination()
+    job.flush()
     return emitted_windows(spark, layout).select("group_key", "window_start", "window_end", "n_records")
 
 
@@ -431,10 +461,10 @@ def run_ingest(
         return spark.read.table(registry_table).select("poll_ts", "topic_name")
 
     if archive_dir is not None:
-        records = ArchiveRangeReader(archive(spark, archive_dir).raw_records())
+        records = ArchiveRangeReader(archive(spark, archive_dir).raw_records)
     else:
         records = BrokerRangeReader(spark, bootstrap_servers)
-    commits = spark.read.parquet(committed_offsets) if committed_offsets else None
+    commits = (lambda: spark.read.parquet(committed_offsets)) if committed_offsets else None
     job = DynamicIngest(
         spark, IngestLayout(f"{state_dir}/job"), registry, records, commits, group_id=group_id, policy=policy
     )

@@ -55,11 +55,16 @@ def test_window_groups_hold_the_counted_records(spark):
             assert r.key == text(row.key) and r.value == text(row.value)
 
 
-def test_committed_only_read_is_the_archive_read(spark):
-    root = folder("odd")
-    assert spark_rows(replay_jobs.committed_only_read(spark, root)) == spark_rows(
-        replay_jobs.multi_topic_read(spark, root)
-    )
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_committed_only_read_hides_aborted_and_open_transactions(spark, name):
+    root = folder(name)
+    batches = pd.read_parquet(f"{root}/transaction_batches.parquet")
+    transactions = pd.read_parquet(f"{root}/producer_transactions.parquet")
+    hidden = batches[batches.txn_id.isin(transactions.txn_id[transactions.state != "committed"])]
+    offsets = {(r.topic, r.partition, o) for r in hidden.itertuples() for o in range(r.first_offset, r.last_offset + 1)}
+    everything = {(r.topic, r.partition, r.offset) for r in replay_jobs.multi_topic_read(spark, root).collect()}
+    got = [(r.topic, r.partition, r.offset) for r in replay_jobs.committed_only_read(spark, root).collect()]
+    assert sorted(got) == sorted(everything - offsets) and everything & offsets
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])

@@ -34,7 +34,9 @@ def test_archive_read_selects_only_needed_columns(spark):
 def test_reader_options_read_committed_and_exact_subscription():
     opts = kafka.reader_options("broker:9092", ["payments.events", "a+b", "payments.events"])
     assert opts["kafka.isolation.level"] == "read_committed"
-    assert opts["kafka.enable.auto.commit"] == "false"
+    refused = {"auto.offset.reset", "key.deserializer", "value.deserializer", "enable.auto.commit", "interceptor.classes"}
+    assert not {f"kafka.{name}" for name in refused} & {*opts, *kafka.range_options("broker:9092", [("a", 0, 5, 9)])}
+    assert "failOnDataLoss" not in opts  # Spark then reports lost records
     pattern = re.compile(opts["subscribePattern"])
     assert pattern.fullmatch("payments.events") and pattern.fullmatch("a+b")
     assert not pattern.fullmatch("paymentsXevents") and not pattern.fullmatch("aab")

@@ -45,8 +45,8 @@ def make_job(spark, root: str, layout: ingest.IngestLayout) -> ingest.DynamicIng
         spark,
         layout,
         registry=lambda: archive(spark, root).registry(),
-        records=ingest.ArchiveRangeReader(tables.raw_records()),
-        committed_offsets=tables.committed_offsets(),
+        records=ingest.ArchiveRangeReader(tables.raw_records),
+        committed_offsets=tables.committed_offsets,
     )
 
 
@@ -55,6 +55,7 @@ def run_stream(spark, root: str, work: str, files_per_batch: int = 1) -> ingest.
     job = make_job(spark, root, layout)
     snapshots = table_stream(spark, os.path.join(work, "snapshots"), max_files_per_trigger=files_per_batch)
     ingest.start(spark, snapshots, job, os.path.join(work, "checkpoint"), available_now=True).awaitTermination()
+    job.flush()
     return layout
 
 
@@ -219,7 +220,46 @@ def test_run_ingest_entry_point_on_an_archive(spark, small_archive, full_run):
     query.processAllAvailable()
     query.stop()
     layout = ingest.IngestLayout(os.path.join(work, "state", "job"))
-    assert spark_rows(windows_of(spark, layout)) == spark_rows(windows_of(spark, full_run))
+    # a live job keeps the newest poll until the next one shows that it is complete
+    newest = spark.read.parquet(os.path.join(small_archive, "partition_meta.parquet")).agg(F.max("poll_ts")).first()[0]
+    want = windows_of(spark, full_run).where(F.col("closed_at") < F.lit(newest))
+    assert spark_rows(windows_of(spark, layout)) == spark_rows(want)
+
+
+def test_poll_split_over_batches_is_processed_whole(spark, small_archive):
+    work = tempfile.mkdtemp(prefix="fanin-split-")
+    stage_polls(small_archive, whole := os.path.join(work, "whole"))
+    os.makedirs(parts := os.path.join(work, "snapshots"))
+    files = []
+    for i, name in enumerate(sorted(os.listdir(whole))):
+        rows = pq.read_table(os.path.join(whole, name))
+        half = rows.num_rows // 2
+        files += [rows.slice(0, half), rows.slice(half)] if i == 2 else [rows]
+    for i, rows in enumerate(files):  # of three files a batch, the third is the first half of a poll
+        pq.write_table(rows, path := os.path.join(parts, f"part-{i:04d}.parquet"), coerce_timestamps="us")
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    layout = run_stream(spark, small_archive, work, 3)
+    assert spark_rows(windows_of(spark, layout)) == spark_rows(progress_jobs.closed_windows(spark, small_archive))
+    got = spark.read.parquet(layout.output("descriptors")).select("topic", "partition", "discovered_at", "start_offset")
+    assert spark_rows(got) == spark_rows(discovery_jobs.dynamic_subscription(spark, small_archive))
+
+
+def test_missing_state_fails(spark, small_archive):
+    job = make_job(spark, small_archive, ingest.IngestLayout(tempfile.mkdtemp(prefix="fanin-lost-")))
+    with pytest.raises(ingest.AnalysisException):
+        job.process(spark.read.parquet(os.path.join(small_archive, "partition_meta.parquet")), 5)
+
+
+def test_queries_see_files_that_arrive_during_the_session(spark, small_archive):
+    root = tempfile.mkdtemp(prefix="fanin-grown-")
+    for name in os.listdir(small_archive):
+        if name != "partition_meta.parquet":
+            os.symlink(os.path.join(small_archive, name), os.path.join(root, name))
+    stage_polls(small_archive, folder := os.path.join(root, "partition_meta.parquet"), 0, 2)
+    before = discovery_jobs.partition_listing(spark, root).count()
+    stage_polls(small_archive, folder, 2)
+    whole = discovery_jobs.partition_listing(spark, small_archive).count()
+    assert before < discovery_jobs.partition_listing(spark, root).count() == whole
 
 
 def test_run_ingest_needs_one_record_source(spark):
