@@ -28,6 +28,8 @@ SAME_SHINGLES, SAME_WORDS = 0.8, 0.9
 #: Hash functions whose minima over a text's words, four bits each, form its signature. Texts that just count as
 #: near duplicates agree in 104 on average. Candidates that agree in fewer than LEAST_AGREEING are not aligned.
 SIGNATURE, LEAST_AGREEING = 128, 94
+#: Texts and bytes of hashes in a block when texts under one leader are compared, and hashes compared at a time.
+BLOCK, BLOCK_BYTES, COLUMNS = 4_096, 1 << 25, 4_096
 _WORDS = re.compile(r"\w+")
 
 
@@ -172,6 +174,74 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long")
 
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's words and shingles as hashes of 32 bits."""
+    for block in text_blocks(batches, "text"):
+        by_word, word_starts, by_shingle, shingle_starts = hashed(block["text"].to_pylist())
+        packed = lambda hashes, starts: pa.array([x.tobytes() for x in np.split((hashes >> np.uint64(32)).astype(np.uint32), starts[1:-1])], pa.binary())
+        yield pa.RecordBatch.from_arrays([block["id"], packed(by_word, word_starts), packed(by_shingle, shingle_starts)], ["id", "words", "shingles"])
+
+
+def in_common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each array on the left has in common with each on the right."""
+    total = np.zeros((len(left), len(right)), np.float32)
+    both = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    for start in range(0, len(both), COLUMNS):
+        part = both[start : start + COLUMNS]
+        sides = []
+        for arrays in (left, right):
+            side = np.zeros((len(arrays), len(part)), np.float32)
+            for row, hashes in zip(side, arrays, strict=True):
+                at = np.searchsorted(part, hashes)
+                at[at == len(part)] = 0
+                row[at[part[at] == hashes]] = 1
+            sides.append(side)
+        total += sides[0] @ sides[1].T
+    return total
+
+
+def _overlap(block: pa.Table) -> pa.Table:
+    """Pairs of a text that is apart from the leader and another one, of different groups, with enough in common to be near duplicates."""
+    asks = block["asks"].to_numpy()
+    ids, own, apart = (block[c].to_numpy() for c in ("id", "own", "apart"))
+    a, b = np.flatnonzero(asks), np.flatnonzero(~asks | block["alone"].to_numpy())
+    wanted = (own[a][:, None] != own[b]) & (~apart[b] | (ids[a][:, None] < ids[b]))
+    if wanted.any():
+        words, shingles = ([np.frombuffer(x, np.uint32) for x in block[c].to_pylist()] for c in ("words", "shingles"))
+        sizes = lambda arrays, rows: np.array([len(arrays[r]) for r in rows], np.float32)
+        lost = np.float32(0.999)  # two of a text's hashes may be equal by chance
+        same_words = in_common([words[r] for r in a], [words[r] for r in b])
+        enough = same_words >= lost * SAME_WORDS * np.maximum(sizes(words, a)[:, None], sizes(words, b))
+        same = in_common([shingles[r] for r in a], [shingles[r] for r in b])
+        enough |= same >= lost * SAME_SHINGLES * (sizes(shingles, a)[:, None] + sizes(shingles, b) - same)
+        wanted &= enough
+    x, y = np.nonzero(wanted)
+    x, y = ids[a[x]], ids[b[y]]
+    return pa.table({"a": np.minimum(x, y), "b": np.maximum(x, y)})
+
+
+def _overlapping(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) under one leader that may link two groups.
+
+    placed: leader, id, own (the id's group so far) and apart (whether that isn't the leader's group).
+    Texts under a leader are compared in blocks, each pair of blocks in one task, and only pairs that have enough
+    words or shingles in common become rows. So a passage that very many texts share doesn't yield all their pairs.
+    """
+    members = placed.join(placed.where("apart").select("leader").distinct(), "leader", "left_semi")
+    needed = texts.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    counted = cut(needed.mapInArrow(_count, "id long, words binary, shingles binary"))
+    members = members.join(counted.select("id", (F.length("words") + F.length("shingles")).alias("bytes")), "id")
+    blocks = lambda rows: F.ceil(F.greatest(F.count_if(rows) / BLOCK, F.sum(F.when(rows, F.col("bytes"))) / BLOCK_BYTES)).cast("int")
+    sizes = members.groupBy("leader").agg(blocks(F.col("apart")).alias("asking"), blocks(F.lit(True)).alias("asked"))
+    members = members.join(sizes, "leader").withColumn("alone", F.expr("asking = 1 AND asked = 1"))  # then one copy of a text will do
+    block = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    kept = ("leader", "id", "own", "apart", "alone")
+    asking = members.where("apart").select(*kept, F.lit(True).alias("asks"), block("asking").alias("i"), every("asked").alias("j"))
+    asked = members.where("NOT (apart AND alone)").select(*kept, F.lit(False).alias("asks"), every("asking").alias("i"), block("asked").alias("j"))
+    return asking.unionByName(asked).join(counted, "id").groupBy("leader", "i", "j").applyInArrow(_overlap, "a long, b long").distinct()
+
+
 def _agreeing(a: str, b: str) -> Column:
     """How many of the minima in two signatures are equal."""
     total = F.lit(SIGNATURE)
@@ -191,8 +261,9 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -
     and as many rows of the result. An empty table gives an empty result.
 
     Each text is first aligned with the smallest key among those that share a sketch with it. What this leaves
-    apart is then aligned with everything else that shares a sketch, so no link depends on a chosen
-    representative, while a large group of copies costs one alignment per copy.
+    apart is then compared with everything else under the same smallest key, and aligned where enough words or
+    shingles are in common. So no link depends on a chosen representative, while a large group of copies costs
+    one alignment per copy.
     """
     texts = texts.select(F.col(key).alias("id"), F.col(text).alias("text"))
     sketched = cut(texts.mapInArrow(_sketch, "id long, same binary, sketches array<long>, marks array<long>"))
@@ -210,13 +281,10 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -
 
     found = components(links)
     group = lambda name, alias: found.select(F.col("id").alias(name), F.col("component").alias(alias))
-    placed = shared.join(group("id", "own"), "id", "left").join(group("leader", "leading"), "leader", "left")
-    placed = cut(placed.select("sketch", "id", F.coalesce("own", "id").alias("own"), F.coalesce("leading", "leader").alias("leading")))
-    apart = placed.where("own != leading").select("sketch", F.col("id").alias("b"), F.col("own").alias("own_b")).join(signed("b"), "b")
-    others = placed.withColumnRenamed("id", "a").join(apart.select("sketch").distinct(), "sketch", "left_semi").join(signed("a"), "a")
-    once = F.expr("own = leading OR a < b")
-    rest = apart.join(others, (apart.sketch == others.sketch) & (F.col("own") != F.col("own_b")) & once & fitting)
-    rest_pairs = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(first_pairs, ["a", "b"], "left_anti")
+    placed = shared.select("leader", "id").distinct().join(group("id", "own"), "id", "left").join(group("leader", "leading"), "leader", "left")
+    placed = placed.select("leader", "id", F.coalesce("own", "id").alias("own"), F.coalesce("leading", "leader").alias("leading"))
+    placed = cut(placed.withColumn("apart", F.expr("own != leading")).drop("leading"))
+    rest_pairs = cut(_overlapping(placed, texts)).join(first_pairs, ["a", "b"], "left_anti")
     found = components(links.unionByName(cut(_verified(rest_pairs, texts))))
 
     grouped = members.join(found.select(F.col("id").alias("first"), "component"), "first", "left").select("id", F.coalesce("component", "first").alias("keep_id"))

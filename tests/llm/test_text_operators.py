@@ -105,6 +105,25 @@ def test_near_duplicates(docs, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_texts_that_share_a_passage_are_linked_only_if_near(spark, monkeypatch):
+    """Made-up texts that share three quarters of their words, some of them with near copies."""
+    rng = random.Random(5)
+    passage = sentence(rng, "xx", 150)
+    texts = [f"{passage} {sentence(rng, 'yy', 50)}" for _ in range(40)]
+    texts += [t.rsplit(" ", 4)[0] for t in texts[:10]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for size in (near_dedup.BLOCK, 7):
+        monkeypatch.setattr(near_dedup, "BLOCK", size)
+        assert {i: r.keep_id for i, r in by_id(near_dedup.near_duplicates(rows)).items()} == {i: i - 40 if i >= 40 else i for i in range(50)}
+
+
+def test_hashes_in_common(monkeypatch):
+    monkeypatch.setattr(near_dedup, "COLUMNS", 3)
+    rng = np.random.default_rng(3)
+    left, right = ([rng.choice(40, n, replace=False).astype(np.uint32) for n in (1, 9, 20)] for _ in range(2))
+    assert near_dedup.in_common(left, right).tolist() == [[len(set(a) & set(b)) for b in right] for a in left]
+
+
 def test_alignment_matches_plain_dynamic_programming():
     rng = random.Random(9)
     for _ in range(300):
