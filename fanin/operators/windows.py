@@ -53,7 +53,8 @@ def window_groups(events: DataFrame, ts: str = "event_ts", size_micros: int = MI
 
     A group holds one partition's records of one window, so its size is bounded by
     the partition's throughput over the window length. Copies of a record are equal,
-    so they are dropped inside the group: one shuffle both groups and deduplicates.
+    so they lie side by side once sorted, and all but the first are dropped: one shuffle
+    both groups and deduplicates, in time near-linear in the group's size.
     """
     rec = F.struct(
         F.col("offset"),
@@ -64,13 +65,14 @@ def window_groups(events: DataFrame, ts: str = "event_ts", size_micros: int = MI
     g = (
         events.withColumn("window_start", window_start(ts, size_micros))
         .groupBy("topic", "partition", "window_start")
-        .agg(F.sort_array(F.array_distinct(F.collect_list(rec))).alias("records"))
+        .agg(F.sort_array(F.collect_list(rec)).alias("records"))
     )
+    first_of_offset = lambda r, i: ~r["offset"].eqNullSafe(F.get("records", i - 1)["offset"])
     return g.select(
         group_key().alias("group_key"),
         "window_start",
         plus_micros("window_start", size_micros).alias("window_end"),
-        "records",
+        F.filter("records", first_of_offset).alias("records"),
     )
 
 
