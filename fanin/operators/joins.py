@@ -1,6 +1,6 @@
 """Join helpers that keep record-sized data from shuffling when the other side is small.
 
-- ``bounded_broadcast`` broadcasts a side only after counting it; beyond the bound the
+- ``bounded_broadcast`` broadcasts a side only after measuring its bytes; beyond the bound the
   caller gets the plain DataFrame and Spark plans a shuffle join.
 - ``interval_lookup`` attaches to each row the interval ``[lo, hi)`` containing one of
   its values. It is an equi-join on (keys, bucket) followed by a range filter, so it
@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from fanin.session import checkpoint_root
 
-# Rows a broadcast side may hold. Metadata-derived sides (descriptors, offset
-# intervals, watermark series) grow with partitions and polls, not with records.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Bytes a broadcast side may hold.
+BROADCAST_BYTES = 64 << 20
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -38,15 +37,19 @@ def latest_micros(df: DataFrame, ts_col: str) -> int | None:
     return df.agg(F.max(F.unix_micros(F.col(ts_col)))).first()[0]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` for a shuffle join.
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` if its rows take at most ``max_bytes``, else ``df`` for a shuffle join.
 
-    The count stops after ``max_rows + 1`` rows. Nothing is cached here, so a
-    long-running job leaves nothing behind; sides that are costly to recompute should
-    be materialized by the caller first.
+    A row counts 16 bytes, 8 for each column, and the length of its texts and binaries.
+    ``df`` has plain columns only. Nothing is cached here; sides that are costly to
+    recompute should be materialized by the caller first.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = F.lit(16 + 8 * len(df.columns)).cast("long")
+    for name, kind in df.dtypes:
+        if kind in ("string", "binary"):
+            size = size + F.coalesce(F.octet_length(name), F.lit(0))
+    total = df.agg(F.sum(size)).first()[0] or 0
+    return F.broadcast(df) if total <= max_bytes else df
 
 
 def interval_lookup(
@@ -58,7 +61,7 @@ def interval_lookup(
     hi: str = "hi",
     payload: Sequence[str] = (),
     how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Join each ``left`` row to the interval of the same keys that contains ``value``.
 
@@ -69,7 +72,7 @@ def interval_lookup(
 
     Each key's span is cut into about as many buckets as it has intervals; every
     interval is listed under the buckets it covers, and a row probes only its own
-    bucket. The bucket table is broadcast when its row count is within bounds. With
+    bucket. The bucket table is broadcast when its size is within bounds. With
     no keys the span statistics are one row, read once as literals.
     """
     keys = list(keys)
@@ -88,7 +91,7 @@ def interval_lookup(
     )
     stat_cols = ["_base", "_top", "_open_lo", "_open_hi", "_width"]
     if keys:
-        stats = bounded_broadcast(stats.select(*keys, *stat_cols), max_broadcast_rows)
+        stats = bounded_broadcast(stats.select(*keys, *stat_cols), max_broadcast_bytes)
 
         def with_stats(df: DataFrame, how_: str) -> DataFrame:
             return df.join(stats, keys, how_)
@@ -121,7 +124,7 @@ def interval_lookup(
             )
         ).alias("_bucket"),
     )
-    exploded = bounded_broadcast(exploded, max_broadcast_rows)
+    exploded = bounded_broadcast(exploded, max_broadcast_bytes)
 
     probe = with_stats(left.withColumn("_v", value.cast("long")), "left")
     clamped = (

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanin.functions.columns import plus_micros, window_start
-from fanin.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, interval_lookup, order_index
+from fanin.operators.joins import bounded_broadcast, interval_lookup, order_index
 
 # Span of one sort over a partition's poll history (a day): bounds the rows one window task holds.
 HISTORY_CHUNK_MICROS = 24 * 3600 * 1_000_000
@@ -103,8 +103,7 @@ def poll_grid(descriptors: DataFrame, polls_i: DataFrame, carried: bool = False)
             "poll_ts", F.col("discovered_at")
         ).withColumn("i", F.lit(0).cast("long")).where(F.lit(False))
     start = polls_i.select(F.col("poll_ts").alias("discovered_at"), F.col("i").alias("_i0"))
-    if n_polls <= DEFAULT_BROADCAST_ROWS:
-        start = F.broadcast(start)
+    start = bounded_broadcast(start)
     d = descriptors.select("topic", "partition", "discovered_at")
     if carried:
         spans = d.join(start, "discovered_at", "left").withColumn(
@@ -118,14 +117,15 @@ def poll_grid(descriptors: DataFrame, polls_i: DataFrame, carried: bool = False)
         "discovered_at",
         F.explode(F.sequence(F.col("_i0"), F.lit(last).cast("long"))).alias("i"),
     )
-    return cells.join(F.broadcast(polls_i) if n_polls <= DEFAULT_BROADCAST_ROWS else polls_i, "i")
+    return cells.join(bounded_broadcast(polls_i), "i")
 
 
 def progress_grid(grid: DataFrame, processed: DataFrame, carried: DataFrame | None = None) -> DataFrame:
     """Add ``progress_before`` and ``progress_after`` to each grid cell.
 
     ``processed`` holds records with a batch poll and a valid event time; they are
-    reduced to one maximum per (partition, batch) before meeting the grid.
+    reduced to one maximum per (partition, batch) before meeting the grid. A maximum
+    ignores copies, so they need not be deduplicated.
     ``carried`` (topic, partition, max_event_ts) is the progress made before the
     grid's first poll.
     """

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fanin import schemas
 from fanin.functions.columns import decode_utf8, group_key, has_event_time
-from fanin.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from fanin.operators.joins import BROADCAST_BYTES, bounded_broadcast
 from fanin.sources.tables import require_columns
 
 REJECT_NO_TIMESTAMP = "no_timestamp"
@@ -33,41 +33,45 @@ def multi_topic_read(raw: DataFrame) -> DataFrame:
     return distinct_records(raw.select(*schemas.RAW_RECORD_FIELDS))
 
 
-# Topics listed in a scan filter at most; beyond it the join alone selects records.
-MAX_FILTER_TOPICS = 10_000
-
-
-def topic_filter(descriptors: DataFrame, max_topics: int = MAX_FILTER_TOPICS) -> Column | None:
-    """``topic IN (...)`` over the descriptors' topics, or None when there are too many.
+def topic_filter(descriptors: DataFrame) -> Column:
+    """``topic IN (...)`` over the descriptors' topics.
 
     A static filter on the record scan lets Spark skip whole topic folders of an
     archive stored partitioned by topic, and row groups of other layouts. Only the
     distinct topic names (bounded by the cluster's topic count) reach the driver.
     """
-    rows = descriptors.select("topic").distinct().limit(max_topics + 1).collect()
-    if len(rows) > max_topics:
-        return None
-    return F.col("topic").isin([r.topic for r in rows])
+    return F.col("topic").isin([r.topic for r in descriptors.select("topic").distinct().collect()])
+
+
+def range_filter(ranges: DataFrame) -> Column:
+    """Per topic, the span of offsets that ``ranges`` (topic, partition, lo, hi) covers, as a scan filter.
+
+    It has one term for each topic with something to read, so that Spark skips the row
+    groups of a topic's records that were read long ago.
+    """
+    spans = ranges.groupBy("topic").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).collect()
+    terms = [(F.col("topic") == s.topic) & (F.col("offset") >= s.lo) & (F.col("offset") < s.hi) for s in spans]
+    while len(terms) > 1:  # joined in pairs, which keeps the expression shallow
+        terms = [a | b for a, b in zip(terms[::2], terms[1::2])] + terms[len(terms) // 2 * 2 :]
+    return terms[0] if terms else F.lit(False)
 
 
 def admit(
     records: DataFrame,
     descriptors: DataFrame,
     keep: Sequence[str] = (),
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Records of discovered partitions at or after the partition's start offset.
 
     The scan is first narrowed to the descriptors' topics; ``descriptors`` (one row
-    per (topic, partition)) is then broadcast after a row count check, so the record
+    per (topic, partition)) is then broadcast if it is small, so the record
     side is filtered in place without a shuffle. ``keep`` names descriptor columns to
     carry along (e.g. ``discovered_at``).
     """
-    narrowed = topic_filter(descriptors)
-    if narrowed is not None:
-        records = records.where(narrowed)
+    records = records.where(topic_filter(descriptors))
     d = descriptors.select("topic", "partition", F.col("start_offset").alias("_start"), *keep)
-    d = bounded_broadcast(d, max_broadcast_rows)
+    d = bounded_broadcast(d, max_broadcast_bytes)
     r, s = records.alias("_r"), d.alias("_d")
     cond = [
         F.col("_r.topic") == F.col("_d.topic"),
@@ -79,10 +83,10 @@ def admit(
     )
 
 
-def skipped(records: DataFrame, descriptors: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def skipped(records: DataFrame, descriptors: DataFrame, max_broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Records of discovered partitions below the start offset, with that start offset."""
     d = bounded_broadcast(
-        descriptors.select("topic", "partition", F.col("start_offset").alias("_start")), max_broadcast_rows
+        descriptors.select("topic", "partition", F.col("start_offset").alias("_start")), max_broadcast_bytes
     )
     r, s = records.alias("_r"), d.alias("_d")
     cond = [

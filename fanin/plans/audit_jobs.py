@@ -251,11 +251,16 @@ def decode_error_audit(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_record_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per topic-partition: offsets held more than once, extra rows, and copies that differ.
 
-    Rows of one offset differ when the least and greatest whole-row values differ
-    (nulls compare equal to nulls); both aggregate partially before the shuffle.
+    Rows of one offset differ when the least and greatest digests of their other columns
+    differ (nulls compare equal to nulls), so no payload is shuffled.
     """
     raw = Replay(spark, root).tables.raw_records(with_headers=True)
-    row = F.struct(*[F.col(c) for c in raw.columns if c not in ("topic", "partition", "offset")])
+    shown = lambda c: F.coalesce(F.hex(c), F.lit("-"))
+    parts = [shown("key"), shown("value"), shown(F.unix_micros("timestamp")), shown("timestampType")]
+    if "headers" in raw.columns:
+        pair = lambda h: F.when(h.isNull(), "~").otherwise(F.concat(shown(h["key"]), F.lit(":"), shown(h["value"])))
+        parts.append(F.coalesce(F.concat(F.lit("["), F.array_join(F.transform("headers", pair), ","), F.lit("]")), F.lit("-")))
+    row = F.sha2(F.concat_ws("|", *parts), 256)
     per_offset = raw.groupBy("topic", "partition", "offset").agg(
         F.count(F.lit(1)).alias("n"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
     )

@@ -68,11 +68,14 @@ class Replay:
         """The record log projected to ``columns`` (repeats kept; schema checked)."""
         return self.tables.raw_records().select(*columns)
 
-    def admitted(self, *columns: str, keep: tuple[str, ...] = ()) -> DataFrame:
-        """Admitted records, each once, projected to ``columns`` (+ descriptor ``keep`` columns)."""
+    def admitted(self, *columns: str, keep: tuple[str, ...] = (), once: bool = True) -> DataFrame:
+        """Admitted records projected to ``columns`` (+ descriptor ``keep`` columns).
+
+        Each comes once, unless ``once`` is false: then copies stay and no record is shuffled.
+        """
         cols = list(dict.fromkeys(["topic", "partition", "offset", *columns]))
         adm = records.admit(self.raw(*cols), self.descriptors, keep=keep)
-        return records.distinct_records(adm)
+        return records.distinct_records(adm) if once else adm
 
     def counted(self, *columns: str) -> DataFrame:
         """Admitted records with a valid event time, each once (what the replay counts)."""

@@ -216,9 +216,15 @@ class StreamReplay(Replay):
     def processed(self) -> DataFrame:
         return self.arrivals.where(has_event_time())
 
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        """Like ``processed``, but with copies: enough for a maximum, and free of a record shuffle."""
+        adm = self.admitted("timestamp", "timestampType", keep=("discovered_at",), once=False)
+        return prog.arrival_batches(adm.where(has_event_time()), self.listing)
+
     @cached_property
     def progress(self) -> DataFrame:
-        return prog.progress_grid(prog.poll_grid(self.descriptors, self.polls), self.processed)
+        return materialize(prog.progress_grid(prog.poll_grid(self.descriptors, self.polls), self.deliveries))
 
     @cached_property
     def watermarks(self) -> DataFrame:
@@ -345,20 +351,20 @@ def stream_replay_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dropped_window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per window with late records: how many, and whether the window was emitted without them."""
     s = StreamReplay(spark, root)
-    late = s.judged.where("late")
-    per = late.groupBy("topic", "partition", window_start("timestamp").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n_late")
+    per = s.judged.groupBy("topic", "partition", window_start("timestamp").alias("window_start")).agg(
+        F.count_if("late").alias("n_late"), F.count_if(~F.col("late")).alias("_on_time")
     )
-    per = per.select(
+    window_end = plus_micros("window_start", MICROS_PER_SECOND)
+    final = s.final_watermark
+    closed = window_end <= ts_from_micros(final) if final is not None else F.lit(False)
+    return per.where(F.col("n_late") > 0).select(
         group_key().alias("group_key"),
         "window_start",
-        plus_micros("window_start", MICROS_PER_SECOND).alias("window_end"),
+        window_end.alias("window_end"),
         "n_late",
-    )
-    emitted = s.closes(s.on_time_windows()).select("group_key", "window_start", F.lit(True).alias("emitted"))
-    return per.join(emitted, ["group_key", "window_start"], "left").select(
-        "group_key", "window_start", "window_end", "n_late", F.coalesce("emitted", F.lit(False)).alias("emitted")
+        ((F.col("_on_time") > 0) & closed).alias("emitted"),
     )
 
 
@@ -389,7 +395,7 @@ def idle_partitions(spark: SparkSession, root: str, hours: float = DEFAULT_IDLE_
     """Discovered partitions with no valid record batch within ``hours`` of the last poll."""
     s = StreamReplay(spark, root)
     last_poll = latest_micros(s.partition_meta, "poll_ts")
-    per = s.processed.groupBy("topic", "partition").agg(F.max("batch_poll").alias("last_batch"))
+    per = s.deliveries.groupBy("topic", "partition").agg(F.max("batch_poll").alias("last_batch"))
     d = s.descriptors.select("topic", "partition", "discovered_at").join(per, ["topic", "partition"], "left")
     p = ts_from_micros(last_poll)
     cutoff = F.timestamp_micros(F.unix_micros(p) - F.lit(int(hours * 3600 * MICROS_PER_SECOND)))

@@ -16,6 +16,9 @@ RAW_RECORD_FIELDS: dict[str, T.DataType] = {
     "timestampType": T.IntegerType(),
 }
 
+# What counting and judging records needs: all but the payload.
+STAMP_FIELDS = {n: t for n, t in RAW_RECORD_FIELDS.items() if n not in ("key", "value")}
+
 HEADERS_TYPE = T.ArrayType(
     T.StructType(
         [

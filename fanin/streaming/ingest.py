@@ -51,7 +51,7 @@ from fanin.operators import discovery
 from fanin.operators import progress as prog
 from fanin.operators import records as rec
 from fanin.operators.discovery import DEFAULT_GROUP_ID, EARLIEST, LATEST
-from fanin.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, interval_lookup, latest_micros, materialize
+from fanin.operators.joins import bounded_broadcast, interval_lookup, latest_micros, materialize
 from fanin.session import run_dir
 from fanin.sources import kafka
 from fanin.sources.streams import table_stream
@@ -99,21 +99,16 @@ class ArchiveRangeReader:
 
     ``ranges`` (topic, partition, lo, hi) has one row per partition, so it is
     broadcast and the log is filtered in place; a log stored partitioned by topic is
-    pruned to the listed topics.
+    pruned to the listed topics and their new offsets. Counting needs no payload, so none is read.
     """
 
     def __init__(self, records: Callable[[], DataFrame]):
         """``records`` returns a fresh read of the log, with the files that have arrived by then."""
         self.records = records
 
-    def read(self, ranges: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-        r = ranges.select("topic", "partition", "lo", "hi")
-        if r.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-            r = F.broadcast(r)
-        log_records = self.records().select(*schemas.RAW_RECORD_FIELDS)
-        narrowed = rec.topic_filter(ranges)
-        if narrowed is not None:
-            log_records = log_records.where(narrowed)
+    def read(self, ranges: DataFrame) -> DataFrame:
+        r = bounded_broadcast(ranges.select("topic", "partition", "lo", "hi"))
+        log_records = self.records().select(*schemas.STAMP_FIELDS).where(rec.range_filter(ranges))
         a, b = log_records.alias("_r"), r.alias("_g")
         cond = [
             F.col("_r.topic") == F.col("_g.topic"),
@@ -139,10 +134,10 @@ class BrokerRangeReader:
     def read(self, ranges: DataFrame) -> DataFrame:
         rows = ranges.select("topic", "partition", "lo", "hi").collect()
         if not rows:
-            return self.spark.createDataFrame([], schemas.struct_of(schemas.RAW_RECORD_FIELDS))
+            return self.spark.createDataFrame([], schemas.struct_of(schemas.STAMP_FIELDS))
         opts = kafka.range_options(self.bootstrap_servers, [(r.topic, r.partition, r.lo, r.hi) for r in rows])
         df = self.spark.read.format("kafka").options(**opts).load()
-        return rec.distinct_records(df.select(*schemas.RAW_RECORD_FIELDS))
+        return rec.distinct_records(df.select(*schemas.STAMP_FIELDS))
 
 
 @dataclass(frozen=True)
@@ -239,9 +234,7 @@ class DynamicIngest:
         first_poll = polls.agg(F.min(F.unix_micros("poll_ts"))).first()[0]
 
         # 1. discovery at the batch's valid polls
-        batch_polls = polls.select("poll_ts")
-        if n_polls <= DEFAULT_BROADCAST_ROWS:
-            batch_polls = F.broadcast(batch_polls)
+        batch_polls = bounded_broadcast(polls.select("poll_ts"))
         registry = self.registry().join(batch_polls, "poll_ts", "left_semi")
         expanded = discovery.expand_listing(registry, listing)
         known = prev.where(F.col("discovered_at").isNotNull()).select("topic", "partition")

@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("topic_records", "topic_registry", "partition_meta", "committed_offsets", "topic_config")
+TABLES = (
+    "topic_records",
+    "topic_registry",
+    "partition_meta",
+    "committed_offsets",
+    "topic_config",
+    "producer_transactions",
+    "transaction_batches",
+)
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fanin.plans import audit_jobs, replay_jobs
+from fanin.plans import audit_jobs, log_jobs, replay_jobs
 from fanin.streaming import fixed_topics
 
 from conftest import folder
@@ -56,15 +56,17 @@ def test_window_groups_hold_the_counted_records(spark):
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_committed_only_read_hides_aborted_and_open_transactions(spark, name):
+def test_committed_read_skips_aborted_and_stops_at_open_transactions(spark, name):
     root = folder(name)
     batches = pd.read_parquet(f"{root}/transaction_batches.parquet")
-    transactions = pd.read_parquet(f"{root}/producer_transactions.parquet")
-    hidden = batches[batches.txn_id.isin(transactions.txn_id[transactions.state != "committed"])]
-    offsets = {(r.topic, r.partition, o) for r in hidden.itertuples() for o in range(r.first_offset, r.last_offset + 1)}
+    batches = batches.merge(pd.read_parquet(f"{root}/producer_transactions.parquet"), on="txn_id")
+    aborted = batches[batches.state == "aborted"]
+    hidden = {(r.topic, r.partition, o) for r in aborted.itertuples() for o in range(r.first_offset, r.last_offset + 1)}
+    ends = batches[batches.state == "open"].groupby(["topic", "partition"]).first_offset.min().to_dict()
     everything = {(r.topic, r.partition, r.offset) for r in replay_jobs.multi_topic_read(spark, root).collect()}
-    got = [(r.topic, r.partition, r.offset) for r in replay_jobs.committed_only_read(spark, root).collect()]
-    assert sorted(got) == sorted(everything - offsets) and everything & offsets
+    want = {r for r in everything - hidden if r[2] < ends.get(r[:2], r[2] + 1)}
+    got = [(r.topic, r.partition, r.offset) for r in log_jobs.committed_only_read(spark, root).collect()]
+    assert sorted(got) == sorted(want) and len(want) < len(everything - hidden) < len(everything)
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])

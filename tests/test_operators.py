@@ -185,8 +185,8 @@ def test_bounded_broadcast_falls_back_beyond_the_bound(spark):
     small = spark.range(10).withColumnRenamed("id", "k")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        assert "BroadcastHashJoin" in plan_text(big.join(bounded_broadcast(small, max_rows=50), "k"))
-        assert "BroadcastHashJoin" not in plan_text(big.join(bounded_broadcast(small, max_rows=5), "k"))
+        assert "BroadcastHashJoin" in plan_text(big.join(bounded_broadcast(small, max_bytes=50 * 24), "k"))
+        assert "BroadcastHashJoin" not in plan_text(big.join(bounded_broadcast(small, max_bytes=5 * 24), "k"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
