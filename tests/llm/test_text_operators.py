@@ -217,7 +217,18 @@ def test_language_model_scores(docs, nothing):
 
 
 def test_byte_model_sums_to_one(docs):
-    model = compression_lm.train(docs.select("text"))
-    for context in (b"bado", b"ba d", b"zzzz", b"\0\0\0b", b"d\xff\xffk"):
-        keys = np.array([int.from_bytes(context + bytes([c]), "big") for c in range(256)], np.uint64)
-        assert math.isclose((10 ** model.log_p(keys)).sum(), 1, rel_tol=1e-6)
+    texts = [r.text.lower().encode() for r in docs.where("text is not null").collect()]
+    counts = Counter(int.from_bytes((b"\0" * 4 + t)[i : i + 5], "big") for t in texts for i in range(len(t)))
+    contexts = [int.from_bytes(c, "big") for c in (b"bado", b"ba d", b"zzzz", b"\0\0\0b", b"d\xff\xffk")]
+    asked = {c << 8 | b: 0 for c in contexts for b in range(256)}
+    rows = docs.sparkSession.createDataFrame(list((asked | counts).items()), "bytes long, n long")
+    found = {r.bytes: r.log_p for r in compression_lm.predictions(rows).collect()}
+    for c in contexts:
+        assert math.isclose(sum(10 ** found[c << 8 | b] for b in range(256)), 1, rel_tol=1e-6)
+
+
+def test_rare_sequences_count_however_large_the_corpus(spark):
+    """A made-up word keeps its contexts beside three million other bytes."""
+    rows = spark.createDataFrame([(1, "a" * 3_000_000), (2, "qwxyz"), (10, "qwxyz")], "doc_id long, text string")
+    found = by_id(compression_lm.score(rows, F.col("doc_id") < 10))
+    assert math.isclose(found[10].score, math.log10(1 / 4) + 4 * math.log10(1 / 2), rel_tol=1e-9)
