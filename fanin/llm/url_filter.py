@@ -1,8 +1,9 @@
 """URL filtering by rules and by a tree of path templates.
 
 Rules decide first. For the other urls, each host's paths form a tree. Segments that vary become
-wildcards, and branches whose labelled urls fare alike are merged. A template is rejected if enough of
-its labelled urls are bad; with few labels, its purity stays near a neutral prior.
+wildcards, and branches whose labelled urls fare alike are merged, however many a host has. Labels of one
+branch say nothing about its unlabelled neighbours. A template is rejected if enough of its labelled urls
+are bad; with few labels, its purity stays near a neutral prior.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ from fanin.llm.tables import cut, read
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 #: Segments that a template tells apart; what follows them is one wildcard.
 DEPTH = 4
-#: A branch with more different segments than this is a wildcard.
-MOST_BRANCHES = 50
 #: Share of bad urls that an unlabelled template is taken to have, the labels that this counts for, and the share that rejects.
 PRIOR, PRIOR_LABELS, REJECTED = 0.2, 5.0, 0.5
 #: Standard errors within which two branches' shares of bad urls count as alike.
@@ -55,12 +54,12 @@ def templates(paths: DataFrame) -> DataFrame:
     for depth in range(DEPTH):
         segment = F.coalesce(F.get("segments", F.lit(depth)), F.lit(""))
         rows = rows.withColumn("segment", F.when(segment.rlike(_VARIABLE), "*").otherwise(segment))
-        branches = rows.groupBy("host", "template", "segment").agg(F.sum("labelled").alias("l"), F.sum("bad").alias("b"))
-        levels = branches.groupBy("host", "template").agg(F.count("*").alias("branches"), F.sum("l").alias("all_l"), F.sum("b").alias("all_b"))
+        branches = rows.groupBy("host", "template", "segment").agg(F.nullif(F.sum("labelled"), F.lit(0)).alias("l"), F.sum("bad").alias("b"))
+        levels = branches.groupBy("host", "template").agg(F.sum("l").alias("all_l"), F.sum("b").alias("all_b"))
         share = F.col("all_b") / F.col("all_l")
         error = F.sqrt(share * (1 - share) / F.col("l") + 1 / (4 * F.col("l") * F.col("l")))
         alike = (F.col("l") >= PRIOR_LABELS) & (F.abs(F.col("b") / F.col("l") - share) <= ALIKE * error) & (F.col("l") < F.col("all_l"))
-        merged = F.when(F.col("branches") > MOST_BRANCHES, "*").when(alike & (F.col("segment") != ""), "+").otherwise(F.col("segment"))
+        merged = F.when(alike & (F.col("segment") != ""), "+").otherwise(F.col("segment"))
         named = branches.join(levels, ["host", "template"]).select("host", "template", "segment", merged.alias("merged"))
         rows = rows.join(named, ["host", "template", "segment"])
         longer = F.when(F.size("segments") > depth, F.concat("template", F.lit("/"), "merged")).otherwise(F.col("template"))

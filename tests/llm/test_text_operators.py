@@ -193,6 +193,13 @@ def test_urls(spark):
     assert url_filter.judge(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("branches", [10, 80])
+def test_bad_urls_of_one_branch_leave_others_alone(spark, branches):
+    urls = [f"http://example.com/de/{i}" for i in range(3)] + [f"http://example.com/{x}{y}/1" for x in "abcdefgh" for y in "klmnopqrst"][:branches]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert {r.page_id for r in url_filter.judge(pages).where("verdict = 'block'").collect()} == {0, 1, 2}
+
+
 def test_quality(docs, nothing, spark):
     bad = F.col("doc_id") % 4 == 0
     marked = docs.where("doc_id < 300").withColumn("text", F.when(bad, F.concat(F.upper("text"), F.lit(" $$$ !!!"))).otherwise(F.col("text")))
