@@ -26,7 +26,8 @@ from fanin.llm.tables import cut, read
 SHINGLE, SKETCHES, MINIMA = 5, 20, 3
 SAME_SHINGLES, SAME_WORDS = 0.8, 0.9
 #: Hash functions whose minima over a text's words, four bits each, form its signature. Texts that just count as
-#: near duplicates agree in 104 on average. Candidates that agree in fewer than LEAST_AGREEING are not aligned.
+#: near duplicates agree in 104 on average. Candidates that agree in fewer than LEAST_AGREEING are aligned only
+#: if an exact count finds enough in common.
 SIGNATURE, LEAST_AGREEING = 128, 94
 #: Texts and bytes of hashes in a block when texts under one leader are compared, and hashes compared at a time.
 BLOCK, BLOCK_BYTES, COLUMNS = 4_096, 1 << 25, 4_096
@@ -260,10 +261,10 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -
     group. Texts under five words are near duplicates only if their words are equal. A repeated key is one member of its group
     and as many rows of the result. An empty table gives an empty result.
 
-    Each text is first aligned with the smallest key among those that share a sketch with it. What this leaves
-    apart is then compared with everything else under the same smallest key, and aligned where enough words or
-    shingles are in common. So no link depends on a chosen representative, while a large group of copies costs
-    one alignment per copy.
+    Each text is first aligned with the smallest key among those that share a sketch with it, if their signatures
+    are alike. What this leaves apart is then compared with everything else under the same smallest key, and
+    aligned where enough words or shingles are in common. So no link depends on a chosen representative, while
+    a large group of copies costs one alignment per copy.
     """
     texts = texts.select(F.col(key).alias("id"), F.col(text).alias("text"))
     sketched = cut(texts.mapInArrow(_sketch, "id long, same binary, sketches array<long>, marks array<long>"))
@@ -277,14 +278,15 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -
     first_pairs = shared.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     signed = lambda name: distinct.select(F.col("id").alias(name), F.col("marks").alias(f"marks_{name}"))
     fitting = _agreeing("marks_a", "marks_b") >= LEAST_AGREEING
-    links = cut(_verified(first_pairs.join(signed("b"), "b").join(signed("a"), "a").where(fitting).select("a", "b"), texts))
+    aligned = cut(first_pairs.join(signed("b"), "b").join(signed("a"), "a").where(fitting).select("a", "b"))
+    links = cut(_verified(aligned, texts))
 
     found = components(links)
     group = lambda name, alias: found.select(F.col("id").alias(name), F.col("component").alias(alias))
     placed = shared.select("leader", "id").distinct().join(group("id", "own"), "id", "left").join(group("leader", "leading"), "leader", "left")
     placed = placed.select("leader", "id", F.coalesce("own", "id").alias("own"), F.coalesce("leading", "leader").alias("leading"))
     placed = cut(placed.withColumn("apart", F.expr("own != leading")).drop("leading"))
-    rest_pairs = cut(_overlapping(placed, texts)).join(first_pairs, ["a", "b"], "left_anti")
+    rest_pairs = cut(_overlapping(placed, texts)).join(aligned, ["a", "b"], "left_anti")
     found = components(links.unionByName(cut(_verified(rest_pairs, texts))))
 
     grouped = members.join(found.select(F.col("id").alias("first"), "component"), "first", "left").select("id", F.coalesce("component", "first").alias("keep_id"))

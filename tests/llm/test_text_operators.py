@@ -117,6 +117,22 @@ def test_texts_that_share_a_passage_are_linked_only_if_near(spark, monkeypatch):
         assert {i: r.keep_id for i, r in by_id(near_dedup.near_duplicates(rows)).items()} == {i: i - 40 if i >= 40 else i for i in range(50)}
 
 
+def test_near_copies_with_unlike_signatures_are_linked(spark):
+    """Made-up texts, each with a copy that has a passage more; few of the copies' signatures are unlike."""
+    rng, texts = random.Random(11), []
+    fresh = lambda n: [f"w{rng.getrandbits(40)}" for _ in range(n)]
+    for _ in range(1_000):
+        first = fresh(200)
+        texts += [" ".join(first), " ".join(first + fresh(48))]
+    by_word, starts, _, _ = near_dedup.hashed(texts)
+    marks = near_dedup.signatures(by_word, starts)
+    agreeing = [sum((int(x) ^ int(y)) >> 4 * k & 15 == 0 for x, y in zip(marks[i], marks[i + 1]) for k in range(16)) for i in range(0, len(texts), 2)]
+    unlike = [2 * i for i, n in enumerate(agreeing) if n < near_dedup.LEAST_AGREEING]
+    assert unlike
+    rows = spark.createDataFrame([(j, texts[j]) for i in unlike for j in (i, i + 1)], "doc_id long, text string")
+    assert {i: r.keep_id for i, r in by_id(near_dedup.near_duplicates(rows)).items()} == {j: i for i in unlike for j in (i, i + 1)}
+
+
 def test_hashes_in_common(monkeypatch):
     monkeypatch.setattr(near_dedup, "COLUMNS", 3)
     rng = np.random.default_rng(3)
