@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -40,3 +43,22 @@ def cut(rows: DataFrame) -> DataFrame:
     """The rows, computed once and kept in the checkpoint folder, so that later steps don't compute them again."""
     checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `cut`, but kept as Parquet, which takes far less room for numbers that repeat."""
+    place = f"{checkpoint_folder(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(place)
+    return rows.sparkSession.read.parquet(place)
+
+
+def with_results(rows: DataFrame, results: str, *used: str) -> tuple[list[str], StructType]:
+    """The columns that an operator passes on, and the schema of these and its results.
+
+    results: the new columns with their types. Columns that the operator has used up, and columns named like
+    a result, don't pass. As elsewhere in Spark, upper and lower case name the same column.
+    """
+    new = StructType.fromDDL(results)
+    gone = {name.lower() for name in (*used, *new.names)}
+    kept = [f for f in rows.schema if f.name.lower() not in gone]
+    return [f.name for f in kept], StructType(kept + new.fields)
