@@ -1,8 +1,8 @@
 """Near duplicates by order MinHash and banded alignment.
 
 Words are compared in lower case without punctuation. For each of several hash functions, a text's
-sketch holds the few shingles of five words with the smallest hashes, in the order of the text. A
-shingle that repeats counts with its occurrence number, so order and repetition both matter. Texts that
+sketch holds the few shingles of five words, or the few word pairs, with the smallest hashes, in the order of
+the text. One that repeats counts with its occurrence number, so order and repetition both matter. Texts that
 share a sketch are candidates. An alignment then decides: two texts are near duplicates if it matches 0.9 of
 the longer one's words, as after scattered edits, or 0.8 of all their shingles, as after an inserted passage.
 """
@@ -23,7 +23,10 @@ from fanin.llm.arrays import scrambled, text_blocks
 from fanin.llm.graph import components
 from fanin.llm.tables import cut, read
 
-SHINGLE, SKETCHES, MINIMA = 5, 20, 3
+#: Words in a shingle, sketches of shingles and of word pairs, and minima in a sketch. Two texts that just have 0.8 of
+#: their shingles in common share a sketch of these in 0.999 of cases; two that just have 0.9 of their words in common,
+#: with changes scattered over the text, share few shingles but one of the pairs' sketches in 0.98.
+SHINGLE, SKETCHES, PAIR_SKETCHES, MINIMA = 5, 10, 10, 3
 SAME_SHINGLES, SAME_WORDS = 0.8, 0.9
 #: Hash functions whose minima over a text's words, four bits each, form its signature. Texts that just count as
 #: near duplicates agree in 104 on average. Candidates that agree in fewer than LEAST_AGREEING are aligned only
@@ -53,10 +56,10 @@ def _numbered(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return numbered
 
 
-def hashed(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all texts' words and where each text starts, then the same of their shingles.
+def hashed(texts: list[str | None], *lengths: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length, hashes of all texts' runs of that many words, and where each text starts.
 
-    A text of fewer words than a shingle has one shingle of them all.
+    A text of fewer words has one run of them all.
     """
     lists = [words(t) or [""] for t in texts]
     ids: dict[str, int] = {}
@@ -67,13 +70,16 @@ def hashed(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     owner = np.repeat(np.arange(len(texts)), sizes)
     place = np.arange(len(raw)) - starts[owner]
     left = sizes[owner] - place
-    total = np.zeros(len(raw), np.uint64)
-    for k in range(SHINGLE):
-        ahead = np.zeros(len(raw), np.uint64)
-        ahead[: max(0, len(raw) - k)] = raw[k:]
-        total = scrambled(total + np.where(left > k, ahead, np.uint64(k + 1)))
-    kept = (left >= SHINGLE) | (place == 0)
-    return _numbered(raw, owner), starts, _numbered(total[kept], owner[kept]), np.searchsorted(owner[kept], np.arange(len(texts) + 1))
+    found = []
+    for length in lengths:
+        total = np.zeros(len(raw), np.uint64)
+        for k in range(length):
+            ahead = np.zeros(len(raw), np.uint64)
+            ahead[: max(0, len(raw) - k)] = raw[k:]
+            total = scrambled(total + np.where(left > k, ahead, np.uint64(k + 1)))
+        kept = (left >= length) | (place == 0)
+        found.append((_numbered(total[kept], owner[kept]), np.searchsorted(owner[kept], np.arange(len(texts) + 1))))
+    return found
 
 
 def signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -85,13 +91,13 @@ def signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return marks
 
 
-def sketches(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """SKETCHES numbers for each text."""
+def sketches(hashes: np.ndarray, starts: np.ndarray, numbers: range) -> np.ndarray:
+    """The sketches of these numbers for each text."""
     first = starts[:-1]
     owner = np.repeat(np.arange(len(first)), np.diff(starts))
-    found = np.empty((len(first), SKETCHES), np.uint64)
+    found = np.empty((len(first), len(numbers)), np.uint64)
     highest = np.uint64(2**64 - 1)
-    for k in range(SKETCHES):
+    for column, k in enumerate(numbers):
         ranks = scrambled(hashes ^ _seeds()[k])
         places = np.full((len(first), MINIMA), len(hashes))
         for m in range(MINIMA):
@@ -104,7 +110,7 @@ def sketches(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         total = np.full(len(first), k + 1, np.uint64)
         for m in range(MINIMA):
             total = scrambled(total + chosen[:, m])
-        found[:, k] = total
+        found[:, column] = total
     return found
 
 
@@ -149,8 +155,9 @@ def near(a: list[str], b: list[str]) -> bool:
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, "text"):
         texts = block["text"].to_pylist()
-        by_word, word_starts, by_shingle, shingle_starts = hashed(texts)
-        found, marks = sketches(by_shingle, shingle_starts), signatures(by_word, word_starts)
+        by_word, by_pair, by_shingle = hashed(texts, 1, 2, SHINGLE)
+        found = np.hstack([sketches(*by_shingle, range(SKETCHES)), sketches(*by_pair, range(SKETCHES, SKETCHES + PAIR_SKETCHES))])
+        marks = signatures(*by_word)
         same = [xxhash.xxh3_128_digest(" ".join(words(t)).encode()) for t in texts]
         columns = [block["id"], pa.array(same), pa.array(list(found.view(np.int64))), pa.array(list(marks.view(np.int64)))]
         yield pa.RecordBatch.from_arrays(columns, ["id", "same", "sketches", "marks"])
@@ -178,9 +185,9 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's words and shingles as hashes of 32 bits."""
     for block in text_blocks(batches, "text"):
-        by_word, word_starts, by_shingle, shingle_starts = hashed(block["text"].to_pylist())
+        by_word, by_shingle = hashed(block["text"].to_pylist(), 1, SHINGLE)
         packed = lambda hashes, starts: pa.array([x.tobytes() for x in np.split((hashes >> np.uint64(32)).astype(np.uint32), starts[1:-1])], pa.binary())
-        yield pa.RecordBatch.from_arrays([block["id"], packed(by_word, word_starts), packed(by_shingle, shingle_starts)], ["id", "words", "shingles"])
+        yield pa.RecordBatch.from_arrays([block["id"], packed(*by_word), packed(*by_shingle)], ["id", "words", "shingles"])
 
 
 def in_common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:

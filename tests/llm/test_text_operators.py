@@ -124,8 +124,7 @@ def test_near_copies_with_unlike_signatures_are_linked(spark):
     for _ in range(1_000):
         first = fresh(200)
         texts += [" ".join(first), " ".join(first + fresh(48))]
-    by_word, starts, _, _ = near_dedup.hashed(texts)
-    marks = near_dedup.signatures(by_word, starts)
+    marks = near_dedup.signatures(*near_dedup.hashed(texts, 1)[0])
     agreeing = [sum((int(x) ^ int(y)) >> 4 * k & 15 == 0 for x, y in zip(marks[i], marks[i + 1]) for k in range(16)) for i in range(0, len(texts), 2)]
     unlike = [2 * i for i, n in enumerate(agreeing) if n < near_dedup.LEAST_AGREEING]
     assert unlike
