@@ -85,3 +85,8 @@ def group_report(windows: DataFrame) -> DataFrame:
         "n_records",
         report_line("group_key", "n_records").alias("line"),
     )
+
+
+def log_report(windows: DataFrame, folder: str) -> None:
+    """Write the report lines of emitted windows to a log of text files, one line for each window."""
+    windows.select("line").write.mode("overwrite").text(folder)

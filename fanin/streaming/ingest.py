@@ -29,8 +29,9 @@ one per open window; records are never held in state.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,7 @@ from fanin.functions.columns import (
 from fanin.operators import discovery
 from fanin.operators import progress as prog
 from fanin.operators import records as rec
+from fanin.operators import windows as win
 from fanin.operators.discovery import DEFAULT_GROUP_ID, EARLIEST, LATEST
 from fanin.operators.joins import bounded_broadcast, interval_lookup, latest_micros, materialize
 from fanin.session import run_dir
@@ -99,16 +101,17 @@ class ArchiveRangeReader:
 
     ``ranges`` (topic, partition, lo, hi) has one row per partition, so it is
     broadcast and the log is filtered in place; a log stored partitioned by topic is
-    pruned to the listed topics and their new offsets. Counting needs no payload, so none is read.
+    pruned to the listed topics and their new offsets. Counting needs no payload, so none is read
+    unless ``payload`` names its columns.
     """
 
     def __init__(self, records: Callable[[], DataFrame]):
         """``records`` returns a fresh read of the log, with the files that have arrived by then."""
         self.records = records
 
-    def read(self, ranges: DataFrame) -> DataFrame:
+    def read(self, ranges: DataFrame, payload: Sequence[str] = ()) -> DataFrame:
         r = bounded_broadcast(ranges.select("topic", "partition", "lo", "hi"))
-        log_records = self.records().select(*schemas.STAMP_FIELDS).where(rec.range_filter(ranges))
+        log_records = self.records().select(*schemas.STAMP_FIELDS, *payload).where(rec.range_filter(ranges))
         a, b = log_records.alias("_r"), r.alias("_g")
         cond = [
             F.col("_r.topic") == F.col("_g.topic"),
@@ -131,13 +134,14 @@ class BrokerRangeReader:
         self.spark = spark
         self.bootstrap_servers = bootstrap_servers
 
-    def read(self, ranges: DataFrame) -> DataFrame:
+    def read(self, ranges: DataFrame, payload: Sequence[str] = ()) -> DataFrame:
         rows = ranges.select("topic", "partition", "lo", "hi").collect()
         if not rows:
-            return self.spark.createDataFrame([], schemas.struct_of(schemas.STAMP_FIELDS))
+            empty = self.spark.createDataFrame([], schemas.struct_of(schemas.RAW_RECORD_FIELDS))
+            return empty.select(*schemas.STAMP_FIELDS, *payload)
         opts = kafka.range_options(self.bootstrap_servers, [(r.topic, r.partition, r.lo, r.hi) for r in rows])
         df = self.spark.read.format("kafka").options(**opts).load()
-        return rec.distinct_records(df.select(*schemas.STAMP_FIELDS))
+        return rec.distinct_records(df.select(*schemas.STAMP_FIELDS, *payload))
 
 
 @dataclass(frozen=True)
@@ -156,6 +160,34 @@ class IngestLayout:
         return f"{self.output(name)}/batch={batch_id:012d}"
 
 
+@dataclass(frozen=True)
+class JudgedBatch:
+    """What one micro-batch read.
+
+    ``records`` has each record read, once, with the payload columns asked for, the poll it was read at
+    (``batch_poll``) and whether it was ``late`` (null without a create time). It is computed when used.
+    ``watermark`` is the event time reached, in microseconds: windows that end by then are closed.
+    """
+
+    number: int
+    records: DataFrame
+    watermark: int | None
+
+
+class BatchOutput(Protocol):
+    """A further output of the ingestion job, fed with every batch.
+
+    A batch may be written again after a failure, so ``write`` replaces what it wrote for that number before.
+    """
+
+    payload: Sequence[str]
+
+    def write(self, batch: JudgedBatch) -> None: ...
+
+    def skip(self, number: int) -> None:
+        """A batch without a whole poll."""
+
+
 class DynamicIngest:
     """``foreachBatch`` processor of the metadata stream; see the module docstring.
 
@@ -164,6 +196,8 @@ class DynamicIngest:
     A poll's snapshots may come in several files and batches. Its rows are held back until
     both the metadata and the registry show a later poll, so a poll is always processed
     whole. ``flush`` processes what is held when no more polls will come.
+
+    ``outputs`` receive each batch's records, such as ``record_groups.RecordGroups``.
     """
 
     def __init__(
@@ -175,9 +209,11 @@ class DynamicIngest:
         committed_offsets: Callable[[], DataFrame] | None = None,
         group_id: str = DEFAULT_GROUP_ID,
         policy: str = LATEST,
+        outputs: Sequence[BatchOutput] = (),
     ):
         if policy not in (LATEST, EARLIEST):
             raise ValueError(f"policy must be {LATEST!r} or {EARLIEST!r}")
+        self.outputs = outputs
         self.spark = spark
         self.layout = layout
         self.registry = registry
@@ -282,7 +318,8 @@ class DynamicIngest:
             F.coalesce("read_to", "start_offset").alias("lo"),
             F.col("log_hi").alias("hi"),
         ).where(F.col("hi") > F.col("lo"))
-        read = self.records.read(ranges).join(
+        payload = list(dict.fromkeys(c for output in self.outputs for c in output.payload))
+        read = self.records.read(ranges, payload).join(
             bounded_broadcast(descriptors.select("topic", "partition", "discovered_at")), ["topic", "partition"]
         )
         # records that reached the archive after their poll was processed count for this batch's first poll;
@@ -291,7 +328,7 @@ class DynamicIngest:
         read = interval_lookup(
             read, F.col("offset"), intervals, keys=["topic", "partition"], payload=["first_poll"], how="left"
         ).withColumn("batch_poll", F.greatest("discovered_at", "first_poll", ts_from_micros(first_poll))).drop("first_poll")
-        read = materialize(read)
+        with_payload, read = read, materialize(read.drop(*payload))
 
         # 3-4. watermark at each poll of the batch, quarantine and lateness
         processed = read.where(has_event_time())
@@ -336,6 +373,7 @@ class DynamicIngest:
             "closed_at",
         )
         self._write(emitted, self.layout.batch_output("windows", batch_id))
+        win.log_report(self.spark.read.schema(emitted.schema).parquet(self.layout.batch_output("windows", batch_id)), self.layout.batch_output("log", batch_id))
         self._write(
             windows.where(F.col("closed_at").isNull()).select(*PENDING_STATE.fieldNames()),
             self.layout.state("pending", batch_id),
@@ -347,7 +385,13 @@ class DynamicIngest:
             F.max("offset").alias("_last"),
             F.max(F.when(has_event_time(), F.col("timestamp"))).alias("_max_ts"),
         )
-        last_poll = polls.agg(F.max(F.unix_micros("poll_ts"))).first()[0]
+        if self.outputs:
+            reached = latest_micros(wm, "watermark_after")
+            judged = prog.judge(with_payload, wm).withColumn("late", F.when(has_event_time(), F.col("late")))
+            for output in self.outputs:
+                output.write(JudgedBatch(batch_id, judged, reached))
+
+        last_poll = latest_micros(polls, "poll_ts")
         nxt = state.join(per, ["topic", "partition"], "left").select(
             "topic",
             "partition",
@@ -369,6 +413,8 @@ class DynamicIngest:
         """A batch with no new poll: state passes on unchanged."""
         self._write(prev, self.layout.state("partitions", batch_id))
         self._write(pending, self.layout.state("pending", batch_id))
+        for output in self.outputs:
+            output.skip(batch_id)
 
 
 def start(
@@ -403,25 +449,30 @@ def emitted_windows(spark: SparkSession, layout: IngestLayout) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def dynamic_topic_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Run the ingestion stream over the archive of ``root`` and return the windows it emitted.
+def replay(spark: SparkSession, root: str, layout: IngestLayout, outputs: Sequence[BatchOutput] = ()) -> None:
+    """Run the ingestion stream over the archive of ``root`` to its end.
 
     The metadata snapshots are the stream; with ``availableNow`` the job takes what is
     there, in as many micro-batches as Spark makes of it, and stops.
     """
     tables = archive(spark, root)
-    work = run_dir(spark, "dynamic-topic-ingest")
-    layout = IngestLayout(f"{work}/job")
     job = DynamicIngest(
         spark,
         layout,
         registry=lambda: archive(spark, root).registry(),
         records=ArchiveRangeReader(tables.raw_records),
         committed_offsets=tables.committed_offsets,
+        outputs=outputs,
     )
     snapshots = table_stream(spark, table_path(root, "partition_meta"))
-    start(spark, snapshots, job, f"{work}/checkpoint", available_now=True).awaitTermination()
+    start(spark, snapshots, job, f"{layout.root}/checkpoint", available_now=True).awaitTermination()
     job.flush()
+
+
+def dynamic_topic_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The windows that the ingestion stream emits over the archive of ``root``."""
+    layout = IngestLayout(run_dir(spark, "dynamic-topic-ingest"))
+    replay(spark, root, layout)
     return emitted_windows(spark, layout).select("group_key", "window_start", "window_end", "n_records")
 
 
