@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from fanin.llm.tables import cut
 
 
+#: Links in a partition. Few links then need few tasks, and no shuffle if they fit into one.
+PARTITION = 100_000
+
+
 def components(links: DataFrame) -> DataFrame:
     """id and component (the smallest id that links reach) of every id in the links (a, b).
 
@@ -16,6 +20,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()
     edges, before = cut(edges), None
+    edges = edges.coalesce(1 + edges.count() // PARTITION)
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         nearest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
@@ -27,4 +32,5 @@ def components(links: DataFrame) -> DataFrame:
         if now == before:
             break
         before = now
+        edges = edges.coalesce(1 + now[0] // PARTITION)
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())

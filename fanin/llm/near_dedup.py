@@ -176,9 +176,11 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts are similar enough."""
-    with_b = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    with_both = with_b.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    """The pairs (a, b) whose texts are similar enough. Texts in no pair are shuffled once, the others once more at most."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    needed = texts.join(ids, "id", "left_semi")
+    with_b = pairs.join(needed.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    with_both = with_b.join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long")
 
 
@@ -275,9 +277,8 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -
     """
     texts = texts.select(F.col(key).alias("id"), F.col(text).alias("text"))
     sketched = cut(texts.mapInArrow(_sketch, "id long, same binary, sketches array<long>, marks array<long>"))
-    classes = sketched.groupBy("same").agg(F.min("id").alias("first"))
-    members = sketched.select("id", "same").join(classes, "same").select("id", "first")
-    distinct = cut(sketched.join(classes.select(F.col("first").alias("id"), "same"), ["id", "same"]).dropDuplicates(["id"]).drop("same"))
+    distinct = cut(sketched.groupBy("same").agg(F.min(F.struct("id", "sketches", "marks")).alias("first")).select("same", "first.*"))
+    members = sketched.select("id", "same").join(distinct.select("same", F.col("id").alias("first")), "same").select("id", "first")
 
     entries = distinct.select("id", F.explode("sketches").alias("sketch"))
     leaders = entries.groupBy("sketch").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
