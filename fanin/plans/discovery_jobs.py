@@ -10,7 +10,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fanin.operators import discovery, registry
+from fanin.operators import discovery, lookup, registry
+from fanin.operators.joins import materialize
 from fanin.plans.context import Replay
 from fanin.plans.oracle_views import REPLAY_CTES, with_ctes
 
@@ -31,6 +32,28 @@ FROM topic_registry GROUP BY poll_ts HAVING count(*) FILTER (WHERE topic_name IS
 
 REGISTRY_LIMIT_SQL = REGISTRY_SCAN_SQL
 
+# What looking up each listed topic gives if a topic with an unavailable partition can't be looked up.
+PARTITION_LOOKUP_REPORT_SQL = with_ctes(
+    REPLAY_CTES,
+    """lookups AS (
+  SELECT v.poll_ts, v.topic_name, count(m.poll_ts) > count(m.end_offset) AS failed, count(DISTINCT m."partition") AS n
+  FROM (SELECT DISTINCT * FROM valid_registry) v
+  LEFT JOIN partition_meta m ON m.poll_ts = v.poll_ts AND m.topic = v.topic_name GROUP BY ALL
+),
+first_returned AS (
+  SELECT l.topic_name, m."partition", min(l.poll_ts) AS poll_ts
+  FROM lookups l JOIN partition_meta m ON m.poll_ts = l.poll_ts AND m.topic = l.topic_name
+  WHERE NOT l.failed GROUP BY ALL
+)""",
+    body="""
+SELECT l.poll_ts, l.topic_name,
+       CASE WHEN l.failed THEN 'failed' WHEN l.n > 0 THEN 'found' ELSE 'none' END AS outcome,
+       CASE WHEN l.failed THEN 0 ELSE l.n END AS n_partitions,
+       (SELECT count(*) FROM first_returned f WHERE f.poll_ts = l.poll_ts AND f.topic_name = l.topic_name) AS n_new
+FROM lookups l
+""",
+)
+
 REGISTRY_TOPICS_SQL = with_ctes(REPLAY_CTES, body="SELECT poll_ts, topic_name FROM valid_registry")
 
 PARTITION_LISTING_SQL = with_ctes(
@@ -240,3 +263,17 @@ def partition_growth(spark: SparkSession, root: str) -> DataFrame:
     return added.join(first_seen, ["topic", "partition"], "left").select(
         "topic", "partition", "first_seen", "discovered_at", "start_offset"
     )
+
+
+def partition_lookup_report(
+    spark: SparkSession, root: str, provider: lookup.PartitionProvider | None = None
+) -> DataFrame:
+    """How the lookup of each listed topic's partitions went at each valid poll.
+
+    ``provider`` is asked once for every poll and distinct topic name; by default it answers from the
+    metadata snapshots. Failed lookups are rows of the report and change nothing for other topics.
+    """
+    r = Replay(spark, root)
+    names = r.valid_registry.select("poll_ts", F.col("topic_name").alias("topic")).distinct()
+    looked_up = (provider or lookup.from_snapshots(r.partition_meta))(names)
+    return lookup.lookup_report(materialize(looked_up)).withColumnRenamed("topic", "topic_name")
