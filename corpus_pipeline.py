@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, folder) and returns the documents that go on, with the columns of the
 `documents` table; the last one returns tokens. `run` writes what a stage returns before the next reads it.
+
+A null text counts as an empty one: it is scored like any other, and is a copy of other texts without letters or
+digits. The mix leaves texts without words out. An empty table stays empty at every stage.
 """
 
 from __future__ import annotations
@@ -21,18 +24,23 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return quality.score(docs, model, keep_text=True).where("high_quality = 1").select(*docs.columns)
 
 
+def _kept(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Documents that stay in their group. Rows that agree in doc_id and text are one document; one of them stays."""
+    return docs.join(groups.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group with equal text."""
-    return docs.join(exact_dedup.duplicates(docs).where("kept"), "doc_id", "left_semi").select(*docs.columns)
+    return _kept(docs, exact_dedup.duplicates(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group with nearly the same text."""
-    return docs.join(near_dedup.near_duplicates(docs).where("kept"), "doc_id", "left_semi").select(*docs.columns)
+    return _kept(docs, near_dedup.near_duplicates(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' words as often as the sources' target weights ask for; a document may come twice or in part."""
+    """The documents' words as often as the sources' target weights ask for; a document may come twice, or as the parts taken."""
     return source_mix.mixed(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanin.llm.arrays import HashArray, scrambled, sums_by_text, text_blocks
-from fanin.llm.tables import fold, read, sample
+from fanin.llm.tables import fold, read, sample, with_results
 
 ORDER = 4
 #: Texts of each language that its model and the calibration learn from.
@@ -202,13 +202,11 @@ def identify(texts: DataFrame, models: Models, text: str = "text") -> DataFrame:
 
     A null text and one without letters get `und`, score 0 and accepted false, as do all texts if the models
     know no language. Ties go to the language that comes first by name. Repeated rows and other columns pass
-    through.
+    through, except columns named like a result.
     """
+    kept, schema = with_results(texts, "lang_pred string, score double, cross_entropy double, accepted boolean", text)
     if not models.languages:
-        return texts.drop(text).selectExpr("*", f"'{UNKNOWN}' AS lang_pred", "0D AS score", "0D AS cross_entropy", "false AS accepted")
-    kept = [f for f in texts.schema if f.name != text]
-    found = "lang_pred string, score double, cross_entropy double, accepted boolean"
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), found])
+        return texts.select(kept).selectExpr("*", f"'{UNKNOWN}' AS lang_pred", "0D AS score", "0D AS cross_entropy", "false AS accepted")
     shared = texts.sparkSession.sparkContext.broadcast(models)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +222,7 @@ def identify(texts: DataFrame, models: Models, text: str = "text") -> DataFrame:
             lowest = entropy[np.arange(len(whole)), best]
             names = np.where(some, np.array(known.languages, object)[best], UNKNOWN)
             new = [pa.array(names, pa.string()), pa.array(np.where(some, _shares(entropy, known.sharpness).max(axis=1), 0.0)), pa.array(lowest), pa.array(some & (lowest <= known.limits[best]))]
-            yield pa.RecordBatch.from_arrays([*(block[f.name] for f in kept), *new], [*(f.name for f in kept), "lang_pred", "score", "cross_entropy", "accepted"])
+            yield pa.RecordBatch.from_arrays([*(block[c] for c in kept), *new], schema.names)
 
     return texts.mapInArrow(label, schema)
 

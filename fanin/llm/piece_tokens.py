@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from fanin.llm.arrays import text_blocks
-from fanin.llm.tables import read
+from fanin.llm.tables import read, with_results
 
 MARK = "▁"
 MODEL = "piece_bpe_32k.model"
-#: Chunks that a task's table holds before it starts anew.
-TABLE_SIZE = 1_000_000
+#: Chunks that a task's table holds before it starts anew, and the longest of them in characters; together they
+#: bound its memory. Longer chunks, such as whole texts without blanks, are segmented each time.
+TABLE_SIZE, LONGEST = 400_000, 64
 _RUNS = re.compile(" +[^ ]*")
 
 
@@ -45,18 +46,29 @@ class ChunkTable:
         #: Chunks that decode to something else than themselves.
         self.changed: dict[str, str] = {}
 
-    def _learn(self, chunks: set[str]) -> None:
-        """Chunks are written without their first marker, which the model puts there itself."""
-        if len(self.known) + len(chunks) > self.size:
-            self.known, self.changed = {}, {}
-        new = [c for c in chunks if c not in self.known]
+    def _learn(self, chunks: set[str]) -> tuple[dict[str, str], dict[str, str]]:
+        """The ids of these chunks, and what they decode to if it is something else. Short ones go into the table.
+
+        Chunks are written without their first marker, which the model puts there itself.
+        """
+        known = {c: self.known[c] for c in chunks if c in self.known}
+        changed = {c: self.changed[c] for c in known if c in self.changed}
+        new = [c for c in chunks if c not in known]
         for chunk, ids in zip(new, self.pieces.encode(new, num_threads=1), strict=True):
             ids = ids or [self.pieces.piece_to_id(MARK)]
-            self.known[chunk] = " ".join(map(str, ids))
+            known[chunk] = " ".join(map(str, ids))
             texts = [self.texts[i] for i in ids]
             decoded = self.pieces.decode(ids) if None in texts else "".join(texts)[1:]
             if decoded != chunk:
-                self.changed[chunk] = decoded
+                changed[chunk] = decoded
+        for chunk in new:
+            if len(chunk) <= LONGEST:
+                if len(self.known) >= self.size:
+                    self.known, self.changed = {}, {}
+                self.known[chunk] = known[chunk]
+                if chunk in changed:
+                    self.changed[chunk] = changed[chunk]
+        return known, changed
 
     def convert(self, text: str) -> tuple[str, str]:
         """The ids of a text, separated by spaces, and what they decode to."""
@@ -66,12 +78,13 @@ class ChunkTable:
         chunks = text.split(" ")
         if "" in chunks:  # several blanks in a row belong to one chunk, as do blanks at either end
             chunks = [run[1:] for run in _RUNS.findall(" " + text)]
+        known, changed = self.known, self.changed
         try:
-            ids = " ".join([self.known[c] for c in chunks])
+            ids = " ".join([known[c] for c in chunks])
         except KeyError:
-            self._learn(set(chunks))
-            ids = " ".join([self.known[c] for c in chunks])
-        return ids, " ".join([self.changed.get(c, c) for c in chunks]) if self.changed else text
+            known, changed = self._learn(set(chunks))
+            ids = " ".join([known[c] for c in chunks])
+        return ids, " ".join([changed.get(c, c) for c in chunks]) if changed else text
 
 
 @lru_cache(2)
@@ -86,15 +99,13 @@ def encode(texts: DataFrame, model: str, text: str = "text", digests: bool = Fal
     model: path of a model file that the caller can read; Spark sends it to the executors. Ids and decoded
     text come as token_ids array<int> and decoded string or, with `digests`, as SHA-256 of the ids in decimal
     (one space between them) and of the decoded text. A null or empty text has the end id only.
-    Repeated rows and other columns pass through.
+    Repeated rows and other columns pass through, except columns named like a result.
     """
     spark = texts.sparkSession
     spark.sparkContext.addFile(model)
     name = os.path.basename(model)
-    kept = [f for f in texts.schema if f.name != text]
     outputs = "n_tokens long, ids_sha256 string, decoded_sha256 string" if digests else "n_tokens long, token_ids array<int>, decoded string"
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), outputs])
-    names = [*(f.name for f in kept), *(x.split()[0] for x in outputs.split(", "))]
+    kept, schema = with_results(texts, outputs, text)
     sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +118,7 @@ def encode(texts: DataFrame, model: str, text: str = "text", digests: bool = Fal
                 ids = f"{ids} {end}" if ids else end
                 rows.append((ids.count(" ") + 1, sha(ids) if digests else np.fromstring(ids, np.int32, sep=" "), sha(decoded) if digests else decoded))
             new = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), (pa.int64(), pa.string() if digests else pa.list_(pa.int32()), pa.string()), strict=True)]
-            yield pa.RecordBatch.from_arrays([*(block[f.name] for f in kept), *new], names)
+            yield pa.RecordBatch.from_arrays([*(block[c] for c in kept), *new], schema.names)
 
     return texts.mapInArrow(convert, schema)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanin.llm.arrays import Runs, counts_by_text, distinct_by_text, text_blocks, utf8
-from fanin.llm.tables import fold, read, sample
+from fanin.llm.tables import fold, read, sample, with_results
 
 #: Labelled texts that the model learns from; of more, a sample by key hash.
 SAMPLE_TEXTS = 20_000
@@ -155,16 +155,14 @@ def score(texts: DataFrame, model: AdditiveModel, text: str = "text", threshold:
     """The columns of `texts` with quality_score (0 to 1) and high_quality (1 from the threshold on, else 0).
 
     The text itself is kept on demand. Null and empty texts are scored like any other, as texts without
-    words. Repeated rows and other columns pass through.
+    words. Repeated rows and other columns pass through, except columns named like a result.
     """
-    kept = [f for f in texts.schema if keep_text or f.name != text]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "quality_score double, high_quality int"])
-    names = [*(f.name for f in kept), "quality_score", "high_quality"]
+    kept, schema = with_results(texts, "quality_score double, high_quality int", *([] if keep_text else [text]))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, text):
             scores = model.scores(features(block, text))
-            yield pa.RecordBatch.from_arrays([*(block[f.name] for f in kept), pa.array(scores), pa.array((scores >= threshold).astype(np.int32))], names)
+            yield pa.RecordBatch.from_arrays([*(block[c] for c in kept), pa.array(scores), pa.array((scores >= threshold).astype(np.int32))], schema.names)
 
     return texts.mapInArrow(rate, schema)
 

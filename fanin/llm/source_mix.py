@@ -1,22 +1,25 @@
 """Mixing sources to target weights, in blocks of equal length.
 
 The words of each source's texts, laid end to end, are cut into blocks. A source's target sets how many
-slots of the mix it fills. Each slot falls to an output shard by a hash, which makes the source's counts
-over the shards a multinomial draw with a fixed total. A pseudorandom permutation of the source's blocks
-says which block a slot takes, so no block is taken again before all others were.
+slots of the mix it fills. These slots are drawn into the output shards, which gives every shard a
+multinomial count for each source, with fixed totals. The counts say which of the source's slots a shard
+holds, and a pseudorandom permutation of the source's blocks says which block a slot takes, so no block is
+taken again before all others were. Blocks meet the texts by their index.
 Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fanin.llm.tables import cut, read
 
 WEIGHTS, SHARE, MOST = (3, 1, 2), 1.5, 2
-#: Words in a block, blocks in an output shard on average, slots that one row unfolds to, rows in a running sum.
-BLOCK, SHARD, STRIDE, RUN = 128, 8_192, 50_000, 2_000
+#: Words in a block, blocks in an output shard on average, slots drawn from one row, slots in a task, rows in a running sum.
+BLOCK, SHARD, STRIDE, TASK, RUN = 128, 65_536, 50_000, 200_000, 2_000
 ROUNDS = 12
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -68,17 +71,30 @@ def laid_out(sized: DataFrame, sources: DataFrame) -> DataFrame:
     return rows.join(starts, ["rank", "run"]).withColumn("start", F.col("start") + F.coalesce(F.sum("size").over(within), F.lit(0))).drop("run")
 
 
-def slots(sources: DataFrame) -> DataFrame:
-    """The mix: rank, block, round (how often the source was used up before) and shard of every slot."""
+def draws(sources: DataFrame) -> tuple[DataFrame, int]:
+    """How many slots each output shard gets of each source, by chance: rank, blocks (of the source), shard and count; and the number of tasks that all slots take."""
     blocks = F.ceil(F.col("source_size") / BLOCK)
     filled = F.round(F.col("target") / F.col("source_size") * blocks).cast("long")
     counted = sources.where("source_size > 0").select("rank", blocks.alias("blocks"), filled.alias("slots")).where("slots > 0")
-    shards = F.greatest(F.lit(1), F.ceil(F.sum("slots").over(Window.partitionBy(F.lit(0))) / SHARD))
-    strides = counted.withColumn("shards", shards).withColumn("stride", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(STRIDE).cast("long"))))
-    numbered = strides.repartition("rank", "stride").withColumn("slot", F.explode(F.sequence("stride", F.least(F.col("stride") + STRIDE, "slots") - 1)))
+    total = counted.agg(F.sum("slots")).first()[0] or 0
+    shards, tasks = math.ceil(total / SHARD), 1 + total // TASK
+    strides = counted.withColumn("stride", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(STRIDE).cast("long"))))
+    drawn = strides.repartition(tasks, "rank", "stride").withColumn("slot", F.explode(F.sequence("stride", F.least(F.col("stride") + STRIDE, "slots") - 1)))
+    shard = F.pmod(F.xxhash64(F.lit("shard"), "rank", "slot"), F.lit(max(1, shards)))
+    return drawn.groupBy("rank", "blocks", shard.alias("shard")).count(), tasks
+
+
+def slots(sources: DataFrame) -> DataFrame:
+    """The mix: rank, block, round (how often the source was used up before) and shard of every slot.
+
+    A shard takes as many of a source's slots as were drawn for it, from where the shard before it ended.
+    """
+    drawn, tasks = draws(sources)
+    before = Window.partitionBy("rank").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    placed = drawn.withColumn("first", F.coalesce(F.sum("count").over(before), F.lit(0).cast("long")))
+    numbered = placed.repartition(tasks, "rank", "shard").withColumn("slot", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)))
     block = _permuted(F.col("slot") % F.col("blocks"), F.col("rank"), F.col("blocks"))
-    shard = F.pmod(F.xxhash64(F.lit("shard"), "rank", "slot"), F.col("shards"))
-    return numbered.select("rank", block.alias("block"), F.floor(F.col("slot") / F.col("blocks")).alias("round"), shard.alias("shard"))
+    return numbered.select("rank", block.alias("block"), F.floor(F.col("slot") / F.col("blocks")).alias("round"), "shard")
 
 
 def pieces(placed: DataFrame, sources: DataFrame) -> DataFrame:
@@ -104,19 +120,29 @@ def plan(texts: DataFrame, key: str = "doc_id", text: str = "text", source: str
     return placed.join(taken, "id", "left").select(F.col("id").alias(key), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
-def mixed(texts: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """The mix as rows like those of `texts`: each as often as it is taken (once or twice), with the words taken.
+def mixed(texts: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", shard: str | None = None) -> DataFrame:
+    """The mix as rows like those of `texts`. Each unbroken run of words that is taken of a text is a row of its own.
 
-    Words keep the blanks before them. Rows of which nothing is taken are left out, as are texts without words.
+    So a text that is taken whole is one row, unchanged, and no row joins words that weren't neighbours. Words keep
+    the blanks before them. Texts of which nothing is taken, or without words, are left out. Rows that share a key
+    take part as one.
+    shard: name for a further column with the output shard (that of the run's first block), to write the mix by.
     """
     sized = cut(sizes(texts, key, text, source))
     sources = cut(targets(sized))
-    parts = pieces(laid_out(sized, sources), sources).groupBy("id", "round").agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias("_parts"), F.sum("words").alias("_taken"))
-    parts = parts.join(sized.select("id", F.col("size").alias("_size")).distinct(), "id").withColumnRenamed("id", "_id").drop("round")
-    chosen = texts.join(parts, texts[key] == parts["_id"]).drop("_id")
+    in_order = Window.partitionBy("id", "round").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    gap = F.col("first") - F.coalesce(F.sum("words").over(in_order), F.lit(0))  # grows wherever words are left out
+    runs = pieces(laid_out(sized, sources), sources).withColumn("gap", gap).groupBy("id", "round", "gap")
+    runs = runs.agg(F.min("first").alias("first"), F.sum("words").alias("words"), F.min_by("shard", "first").alias("shard"))
+    runs = runs.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("round", "first", "words", "shard"))).alias("_runs"))
+    runs = runs.join(sized.select("id", F.col("size").alias("_size")).distinct(), "id").withColumnRenamed("id", "_id")
+    chosen = texts.join(runs, texts[key] == runs["_id"])
     words = F.regexp_extract_all(F.col(text), F.lit(r"[\x20\x09-\x0D]*" + _WORD), F.lit(0))
-    some = F.array_join(F.flatten(F.transform("_parts", lambda p: F.slice(words, (p["first"] + 1).cast("int"), p["words"].cast("int")))), "")
-    return chosen.withColumn(text, F.when(F.col("_taken") == F.col("_size"), F.col(text)).otherwise(some)).select(*texts.columns)
+    some = lambda w, r: F.array_join(F.slice(w, (r["first"] + 1).cast("int"), r["words"].cast("int")), "")
+    taken = lambda w: F.transform("_runs", lambda r: F.struct(F.when(r["words"] == F.col("_size"), F.col(text)).otherwise(some(w, r)).alias("text"), r["shard"].alias("shard")))
+    # The words are bound to a variable, so that a text is split once for all its runs.
+    rows = chosen.withColumn("_taken", F.explode(F.flatten(F.transform(F.array(words), taken))))
+    return rows.select(*(F.col("_taken.text").alias(c) if c == text else c for c in texts.columns), *([F.col("_taken.shard").alias(shard)] if shard else []))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,8 @@ RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "b
 DEPTH = 4
 #: Share of bad urls that an unlabelled template is taken to have, the labels that this counts for, and the share that rejects.
 PRIOR, PRIOR_LABELS, REJECTED = 0.2, 5.0, 0.5
+#: Words that a good page has at least, and how many different ones in relation to the square root of all.
+LEAST_WORDS, LEAST_DISTINCT = 20, 3.0
 #: Standard errors within which two branches' shares of bad urls count as alike.
 ALIKE = 2.0
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -90,6 +92,16 @@ def judge(pages: DataFrame, key: str = "page_id", url: str = "url", rules: Seque
     return rows.join(found, ["host", "path"], "left").select(key, "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"), "template", "purity")
 
 
+def content_labels(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """url and bad of every page: 1 if its text outside links is short or mostly repeats itself, else 0."""
+    hidden = r"(?is)<(script|style|nav|a)\b[^>]*>.*?</\1\s*>|<!--.*?-->|<[^>]*>"
+    words = F.filter(F.split(F.regexp_replace(F.coalesce(html, F.lit("")), hidden, " "), r"\s+"), lambda w: w != "")
+    counted = pages.select(F.col(url).alias("url"), F.transform(F.array(words), lambda w: F.struct(F.size(w).alias("n"), F.size(F.array_distinct(w)).alias("distinct")))[0].alias("words"))
+    poor = (F.col("words.n") < LEAST_WORDS) | (F.col("words.distinct") < LEAST_DISTINCT * F.sqrt("words.n"))
+    return counted.select("url", poor.cast("int").alias("bad"))
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether to keep each crawled page, by its url."""
-    return judge(read(spark, folder, "pages", "page_id", "url"))
+    """Whether to keep each crawled page, by its url. Url templates learn from what their pages hold."""
+    pages = read(spark, folder, "pages", "page_id", "url", "html")
+    return judge(pages, labels=content_labels(pages))
