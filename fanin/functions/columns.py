@@ -83,11 +83,6 @@ def ts_from_micros(us: int | None) -> Column:
     return F.timestamp_micros(F.lit(us).cast("long"))
 
 
-def utc_date(ts: Column | str) -> Column:
-    """The UTC day of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / MICROS_PER_DAY).cast("int"))
-
-
 def report_line(key: Column | str, size: Column | str) -> Column:
     """The group report line: key and size, no window."""
     return F.format_string("Entry with key %s has %d elements.", col(key), col(size))

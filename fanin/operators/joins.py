@@ -20,6 +20,8 @@ from fanin.session import checkpoint_root
 
 # Bytes a broadcast side may hold.
 BROADCAST_BYTES = 64 << 20
+# How much larger a row of a lookup's statistics or buckets may be than the interval it comes from.
+BUCKET_ROW = 2
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -37,19 +39,21 @@ def latest_micros(df: DataFrame, ts_col: str) -> int | None:
     return df.agg(F.max(F.unix_micros(F.col(ts_col)))).first()[0]
 
 
-def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """``broadcast(df)`` if its rows take at most ``max_bytes``, else ``df`` for a shuffle join.
-
-    A row counts 16 bytes, 8 for each column, and the length of its texts and binaries.
-    ``df`` has plain columns only. Nothing is cached here; sides that are costly to
-    recompute should be materialized by the caller first.
-    """
+def measured_bytes(df: DataFrame) -> int:
+    """What the rows take: 16 bytes each, 8 for each column, and the length of texts and binaries. Plain columns only."""
     size = F.lit(16 + 8 * len(df.columns)).cast("long")
     for name, kind in df.dtypes:
         if kind in ("string", "binary"):
             size = size + F.coalesce(F.octet_length(name), F.lit(0))
-    total = df.agg(F.sum(size)).first()[0] or 0
-    return F.broadcast(df) if total <= max_bytes else df
+    return df.agg(F.sum(size)).first()[0] or 0
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` if its rows take at most ``max_bytes``, else ``df`` for a shuffle join.
+
+    Nothing is cached here; sides that are costly to recompute should be materialized by the caller first.
+    """
+    return F.broadcast(df) if measured_bytes(df) <= max_bytes else df
 
 
 def interval_lookup(
@@ -72,12 +76,14 @@ def interval_lookup(
 
     Each key's span is cut into about as many buckets as it has intervals; every
     interval is listed under the buckets it covers, and a row probes only its own
-    bucket. The bucket table is broadcast when its size is within bounds. With
+    bucket. As intervals don't overlap, the bucket table has at most three rows for each, so
+    measuring the intervals tells whether it and the statistics can be broadcast. With
     no keys the span statistics are one row, read once as literals.
     """
     keys = list(keys)
     payload = list(payload)
     iv = materialize(intervals.select(*keys, F.col(lo).alias("_lo"), F.col(hi).alias("_hi"), *payload))
+    small = 3 * BUCKET_ROW * measured_bytes(iv) <= max_broadcast_bytes
     stats = iv.groupBy(*keys).agg(
         F.coalesce(F.min(F.coalesce("_lo", F.col("_hi") - 1)), F.lit(0).cast("long")).alias("_base"),
         F.max(F.coalesce(F.col("_hi") - 1, "_lo")).alias("_top"),
@@ -91,7 +97,8 @@ def interval_lookup(
     )
     stat_cols = ["_base", "_top", "_open_lo", "_open_hi", "_width"]
     if keys:
-        stats = bounded_broadcast(stats.select(*keys, *stat_cols), max_broadcast_bytes)
+        stats = stats.select(*keys, *stat_cols)
+        stats = F.broadcast(stats) if small else bounded_broadcast(stats, max_broadcast_bytes)
 
         def with_stats(df: DataFrame, how_: str) -> DataFrame:
             return df.join(stats, keys, how_)
@@ -124,7 +131,7 @@ def interval_lookup(
             )
         ).alias("_bucket"),
     )
-    exploded = bounded_broadcast(exploded, max_broadcast_bytes)
+    exploded = F.broadcast(exploded) if small else bounded_broadcast(exploded, max_broadcast_bytes)
 
     probe = with_stats(left.withColumn("_v", value.cast("long")), "left")
     clamped = (

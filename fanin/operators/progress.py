@@ -15,8 +15,9 @@ judged against. A window closes at the first poll whose ``after`` watermark
 reaches its end.
 
 Per-record work is done with broadcast joins against metadata-sized tables (the
-offset intervals of each partition, the watermark series); the per-(partition,
-poll) progress grid grows with partitions times polls, never with records.
+offset intervals of each partition, the watermark series). The watermark follows from
+the moments at which progress moves. Only jobs that ask for every partition's progress at every poll
+build the grid of partitions and polls.
 """
 
 from __future__ import annotations
@@ -25,10 +26,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanin.functions.columns import plus_micros, window_start
-from fanin.operators.joins import bounded_broadcast, interval_lookup, order_index
+from fanin.operators.joins import bounded_broadcast, interval_lookup, materialize, order_index
 
 # Span of one sort over a partition's poll history (a day): bounds the rows one window task holds.
 HISTORY_CHUNK_MICROS = 24 * 3600 * 1_000_000
+# Polls that one task sorts when the watermark is carried from poll to poll.
+POLLS_PER_SLICE = 100_000
 
 
 def arrival_intervals(listing: DataFrame, chunk_micros: int = HISTORY_CHUNK_MICROS) -> DataFrame:
@@ -90,12 +93,8 @@ def indexed_polls(polls: DataFrame) -> DataFrame:
     return order_index(polls.select("poll_ts").distinct(), "poll_ts", "i")
 
 
-def poll_grid(descriptors: DataFrame, polls_i: DataFrame, carried: bool = False) -> DataFrame:
-    """One row per (descriptor, poll at or after its discovery): the progress state table.
-
-    With ``carried`` the polls are a later stretch of the job: descriptors discovered
-    before its first poll take part from that poll on.
-    """
+def poll_grid(descriptors: DataFrame, polls_i: DataFrame) -> DataFrame:
+    """One row per (descriptor, poll at or after its discovery): the progress state table."""
     n_polls = polls_i.count()  # polls are numbered 0 .. n - 1
     last = n_polls - 1 if n_polls else None
     if last is None:
@@ -103,14 +102,7 @@ def poll_grid(descriptors: DataFrame, polls_i: DataFrame, carried: bool = False)
             "poll_ts", F.col("discovered_at")
         ).withColumn("i", F.lit(0).cast("long")).where(F.lit(False))
     start = polls_i.select(F.col("poll_ts").alias("discovered_at"), F.col("i").alias("_i0"))
-    start = bounded_broadcast(start)
-    d = descriptors.select("topic", "partition", "discovered_at")
-    if carried:
-        spans = d.join(start, "discovered_at", "left").withColumn(
-            "_i0", F.coalesce("_i0", F.lit(0).cast("long"))
-        )
-    else:
-        spans = d.join(start, "discovered_at")
+    spans = descriptors.select("topic", "partition", "discovered_at").join(bounded_broadcast(start), "discovered_at")
     cells = spans.select(
         "topic",
         "partition",
@@ -120,27 +112,17 @@ def poll_grid(descriptors: DataFrame, polls_i: DataFrame, carried: bool = False)
     return cells.join(bounded_broadcast(polls_i), "i")
 
 
-def progress_grid(grid: DataFrame, processed: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+def progress_grid(grid: DataFrame, processed: DataFrame) -> DataFrame:
     """Add ``progress_before`` and ``progress_after`` to each grid cell.
 
     ``processed`` holds records with a batch poll and a valid event time; they are
     reduced to one maximum per (partition, batch) before meeting the grid. A maximum
     ignores copies, so they need not be deduplicated.
-    ``carried`` (topic, partition, max_event_ts) is the progress made before the
-    grid's first poll.
     """
     per_batch = processed.groupBy("topic", "partition", F.col("batch_poll").alias("poll_ts")).agg(
         F.max("timestamp").alias("_batch_max")
     )
     g = grid.join(per_batch, ["topic", "partition", "poll_ts"], "left")
-    if carried is not None:
-        g = g.join(
-            carried.select("topic", "partition", F.col("max_event_ts").alias("_carried")),
-            ["topic", "partition"],
-            "left",
-        )
-    else:
-        g = g.withColumn("_carried", F.lit(None).cast("timestamp"))
     w = Window.partitionBy("topic", "partition").orderBy("i")
     upto = F.max("_batch_max").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     before = F.max("_batch_max").over(w.rowsBetween(Window.unboundedPreceding, -1))
@@ -150,16 +132,60 @@ def progress_grid(grid: DataFrame, processed: DataFrame, carried: DataFrame | No
         "discovered_at",
         "poll_ts",
         "i",
-        F.greatest("discovered_at", "_carried", before).alias("progress_before"),
-        F.greatest("discovered_at", "_carried", upto).alias("progress_after"),
+        F.greatest("discovered_at", before).alias("progress_before"),
+        F.greatest("discovered_at", upto).alias("progress_after"),
     )
 
 
-def watermarks(progress: DataFrame) -> DataFrame:
-    """Per poll: ``watermark`` (judges the poll's batch) and ``watermark_after`` (after it)."""
-    return progress.groupBy("poll_ts", "i").agg(
-        F.least(F.col("poll_ts"), F.min("progress_before")).alias("watermark"),
-        F.least(F.col("poll_ts"), F.min("progress_after")).alias("watermark_after"),
+def watermark_series(
+    descriptors: DataFrame, polls_i: DataFrame, processed: DataFrame, carried: DataFrame | None = None
+) -> DataFrame:
+    """Per poll from the first discovery on: ``watermark`` (judges the poll's batch) and ``watermark_after`` (after it).
+
+    ``processed`` is as in ``progress_grid``; ``carried`` (topic, partition, max_event_ts) is progress made before
+    the first of the polls. Only the polls at which a partition's progress can move are looked at, not every partition at every poll. Progress never falls, and a
+    partition starts at its discovery time. So the least progress after a poll is the least value that
+    some partition held until that poll or a later one: a value reached later is never the smaller one, and that
+    of a partition not yet discovered exceeds the poll time, which caps the watermark anyway.
+    """
+    n_polls = polls_i.count()
+    own = descriptors.select("topic", "partition", "discovered_at")
+    if carried is not None:
+        before = carried.select("topic", "partition", F.col("max_event_ts").alias("_carried"))
+        own = own.join(before, ["topic", "partition"], "left")
+        own = own.select("topic", "partition", F.greatest("discovered_at", "_carried").alias("_from"))
+    else:
+        own = own.withColumnRenamed("discovered_at", "_from")
+    per_batch = processed.groupBy("topic", "partition", F.col("batch_poll").alias("poll_ts")).agg(
+        F.max("timestamp").alias("_value")
+    )
+    moves = per_batch.join(bounded_broadcast(polls_i), "poll_ts").select("topic", "partition", "i", "_value")
+    # Each partition's starting value counts as reached before the first poll, and its last one is held to the end.
+    start = own.select("topic", "partition", F.lit(-1).cast("long").alias("i"), F.col("_from").alias("_value"))
+    by_partition = Window.partitionBy("topic", "partition").orderBy("i")
+    until = F.coalesce(F.lead("i").over(by_partition) - 1, F.lit(n_polls - 1).cast("long"))
+    reached = F.max("_value").over(by_partition.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    held = start.unionByName(moves).select(until.alias("i"), reached.alias("_value"))
+    held = held.groupBy("i").agg(F.min("_value").alias("_value"))
+
+    # The least value held until poll i or later, over slices of the polls so that no task sorts them all.
+    every = polls_i.select("i").unionByName(polls_i.where("i = 0").select((F.col("i") - 1).alias("i")))
+    sliced = every.join(held, "i", "left").withColumn("_slice", F.floor(F.col("i") / POLLS_PER_SLICE))
+    onwards = Window.partitionBy("_slice").orderBy("i").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    after_slice = Window.orderBy("_slice").rowsBetween(1, Window.unboundedFollowing)
+    later = sliced.groupBy("_slice").agg(F.min("_value").alias("_least"))
+    later = later.select("_slice", F.min("_least").over(after_slice).alias("_later"))
+    least = sliced.withColumn("_own", F.min("_value").over(onwards)).join(F.broadcast(later), "_slice")
+    least = materialize(least.select("i", F.least("_own", "_later").alias("_least")))
+
+    previous = least.select((F.col("i") + 1).alias("i"), F.col("_least").alias("_before"))
+    series = polls_i.join(least, "i").join(previous, "i")
+    first = descriptors.agg(F.min(F.unix_micros("discovered_at"))).first()[0]
+    return series.where(F.unix_micros("poll_ts") >= F.lit(first).cast("long")).select(
+        "poll_ts",
+        "i",
+        F.least("poll_ts", "_before").alias("watermark"),
+        F.least("poll_ts", "_least").alias("watermark_after"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -14,7 +15,7 @@ from fanin import schemas
 from fanin.functions.columns import is_valid_utf8
 from fanin.operators import discovery
 from fanin.operators import records as rec
-from fanin.operators.joins import interval_lookup
+from fanin.operators.joins import bounded_broadcast, interval_lookup, materialize
 from fanin.plans.context import Replay
 from fanin.plans.oracle_views import REPLAY_CTES, with_ctes
 from fanin.session import run_dir
@@ -120,7 +121,7 @@ def committed_only_read(spark: SparkSession, root: str) -> DataFrame:
     """
     tables = archive(spark, root)
     ranges = _transaction_ranges(tables)
-    ends = _stable_ends(ranges).select("topic", "partition", "stable_end")
+    ends = bounded_broadcast(_stable_ends(ranges).select("topic", "partition", "stable_end"))
     records = tables.raw_records()
     stable = records.join(ends, ["topic", "partition"], "left").where("stable_end IS NULL OR offset < stable_end")
     aborted = ranges.where("state = 'aborted'").select("topic", "partition", "lo", "hi", "state")
@@ -131,9 +132,9 @@ def committed_only_read(spark: SparkSession, root: str) -> DataFrame:
 def transaction_holdback(spark: SparkSession, root: str) -> DataFrame:
     """Partitions where an open transaction keeps committed-only readers from the rest, and how much it withholds."""
     tables = archive(spark, root)
-    ends = _stable_ends(_transaction_ranges(tables))
+    ends = materialize(_stable_ends(_transaction_ranges(tables)))
     records = tables.raw_records().select(*schemas.RECORD_ID)
-    withheld = records.join(ends.select("topic", "partition", "stable_end"), ["topic", "partition"]).where("offset >= stable_end")
+    withheld = records.join(bounded_broadcast(ends.select("topic", "partition", "stable_end")), ["topic", "partition"]).where("offset >= stable_end")
     counts = rec.distinct_records(withheld).groupBy("topic", "partition").agg(F.count("*").alias("n_withheld"))
     return ends.join(counts, ["topic", "partition"], "left").select(
         "topic", "partition", "stable_end", "txn_id", "producer", "started_at", F.coalesce("n_withheld", F.lit(0).cast("long")).alias("n_withheld")
@@ -148,8 +149,8 @@ def descriptor_start_gaps(spark: SparkSession, root: str) -> DataFrame:
         found, r.listing, r.tables.committed_offsets(), r.group_id, discovery.EARLIEST, listed=True
     ).withColumnRenamed("start_offset", "from_offset")
     ends = r.listing.select("topic", "partition", F.col("poll_ts").alias("discovered_at"), "end_offset")
-    gaps = starts.join(ends, ["topic", "partition", "discovered_at"])
-    spans = gaps.select("topic", "partition", "from_offset", "end_offset")
+    gaps = materialize(starts.join(ends, ["topic", "partition", "discovered_at"]))
+    spans = bounded_broadcast(gaps.select("topic", "partition", "from_offset", "end_offset"))
     skipped = r.raw(*schemas.RECORD_ID).join(spans, ["topic", "partition"]).where("offset >= from_offset AND offset < end_offset")
     counts = rec.distinct_records(skipped).groupBy("topic", "partition").agg(F.count("*").alias("n_records"))
     return gaps.join(counts, ["topic", "partition"], "left").select(
@@ -188,6 +189,11 @@ def compacted_topic_state(spark: SparkSession, root: str) -> DataFrame:
     return advance_state(tables.raw_records().join(compacted, "topic", "left_semi"), run_dir(spark, "compacted-topic-state"))
 
 
+# A mark, string, number or word of JSON, after white space.
+JSON_TOKEN = re.compile(
+    r'[ \t\r\n]*(?:([{}\[\],:])|("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+")'
+    r"|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)|(true|false|null))"
+)
 JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", dict: "object", list: "array", type(None): "null"}
 
 
@@ -195,19 +201,58 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def deep_members(text: str) -> dict[str, str]:
+    """The top-level names of one JSON object with their types, however deep it is nested. Raises ValueError for other texts."""
+    found: dict[str, str] = {}
+    closers, place, wanted, name = [], 0, "value", None
+    while token := JSON_TOKEN.match(text, place):
+        place, (mark, string, number, word) = token.end(), token.groups()
+        kind = "string" if string is not None else "number" if number else {"null": "null", None: None}.get(word, "boolean")
+        if wanted == "colon" and mark == ":":
+            wanted = "value"
+        elif wanted in ("name", "name or end") and string is not None:
+            name, wanted = string, "colon"
+        elif wanted in ("value", "value or end") and (kind or mark in ("{", "[")):
+            if len(closers) == 1:
+                found[json.loads(name)] = kind or ("object" if mark == "{" else "array")
+            if mark:
+                closers.append("}" if mark == "{" else "]")
+                if closers == ["]"]:
+                    break  # not an object
+                wanted = "name or end" if mark == "{" else "value or end"
+            else:
+                wanted = "comma or end"
+        elif wanted == "comma or end" and mark == "," and closers:
+            wanted = "name" if closers[-1] == "}" else "value"
+        elif wanted.endswith("or end") and closers and mark == closers[-1]:
+            closers.pop()
+            wanted = "comma or end"
+            if not closers:
+                if text[place:].strip(" \t\r\n"):
+                    break
+                return found
+        else:
+            break
+    raise ValueError("not one JSON object")
+
+
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and topic: how many objects have each (field, type), and in a row without a field how many objects there are."""
     for batch in batches:
         counts: Counter = Counter()
         for topic, value in zip(batch["topic"].to_pylist(), batch["value"].to_pylist(), strict=True):
             try:
-                found = json.loads(value.decode(), parse_constant=_refuse, parse_int=float)
-            except (ValueError, RecursionError):
+                try:
+                    parsed = json.loads(value.decode(), parse_constant=_refuse, parse_int=float)
+                    found = {name: JSON_TYPES[type(v)] for name, v in parsed.items()} if isinstance(parsed, dict) else None
+                except RecursionError:
+                    found = deep_members(value.decode())
+            except ValueError:
                 continue
-            if isinstance(found, dict):
+            if found is not None:
                 counts[topic, None, None] += 1
                 # a lone surrogate has no UTF-8 form
-                counts.update((topic, name.encode("utf-8", "replace").decode(), JSON_TYPES[type(v)]) for name, v in found.items())
+                counts.update((topic, name.encode("utf-8", "replace").decode(), kind) for name, kind in found.items())
         rows = [(*key, n) for key, n in counts.items()]
         columns = zip(*rows, strict=True) if rows else ([], [], [], [])
         types = (pa.string(), pa.string(), pa.string(), pa.int64())
@@ -217,7 +262,7 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def topic_payload_schema(spark: SparkSession, root: str) -> DataFrame:
     """Per topic, the fields of its JSON objects with their types and how often they occur.
 
-    Values that aren't one JSON object in UTF-8 are left out, as are those nested too deeply for Python's parser.
+    Values that aren't one JSON object in UTF-8 are left out.
     """
     like_object = F.col("value").isNotNull() & is_valid_utf8("value") & F.col("value").cast("string").rlike(r"\A[ \t\r\n]*\{")
     records = rec.distinct_records(Replay(spark, root).raw(*schemas.RECORD_ID, "value").where(like_object))

@@ -228,7 +228,7 @@ class StreamReplay(Replay):
 
     @cached_property
     def watermarks(self) -> DataFrame:
-        return materialize(prog.watermarks(self.progress))
+        return materialize(prog.watermark_series(self.descriptors, self.polls, self.deliveries))
 
     @cached_property
     def final_watermark(self):

@@ -195,7 +195,8 @@ class DynamicIngest:
 
     A poll's snapshots may come in several files and batches. Its rows are held back until
     both the metadata and the registry show a later poll, so a poll is always processed
-    whole. ``flush`` processes what is held when no more polls will come.
+    whole. ``flush`` processes what is held when no more polls will come. Polls up to ``complete_until``
+    (microseconds) are known to have arrived as soon as one batch has them, as in a replay that takes all files at once.
 
     ``outputs`` receive each batch's records, such as ``record_groups.RecordGroups``.
     """
@@ -210,10 +211,12 @@ class DynamicIngest:
         group_id: str = DEFAULT_GROUP_ID,
         policy: str = LATEST,
         outputs: Sequence[BatchOutput] = (),
+        complete_until: int | None = None,
     ):
         if policy not in (LATEST, EARLIEST):
             raise ValueError(f"policy must be {LATEST!r} or {EARLIEST!r}")
         self.outputs = outputs
+        self.complete_until = complete_until
         self.spark = spark
         self.layout = layout
         self.registry = registry
@@ -241,7 +244,7 @@ class DynamicIngest:
 
         The result is written as the next batch. If the stream goes on later, that batch replaces it.
         """
-        if self.last_batch >= 0:
+        if self.last_batch >= 0 and not self._read_state("held", HELD_STATE, self.last_batch).isEmpty():
             self.process(self.spark.createDataFrame([], HELD_STATE), self.last_batch + 1, final=True)
 
     # one batch of polls -----------------------------------------------------------
@@ -249,7 +252,7 @@ class DynamicIngest:
         self.last_batch = batch_id
         prev = self._read_state("partitions", PARTITION_STATE, batch_id - 1)
         pending_prev = self._read_state("pending", PENDING_STATE, batch_id - 1)
-        last_done = prev.agg(F.max(F.unix_micros("last_poll"))).first()[0]
+        last_done = latest_micros(prev, "last_poll") if batch_id else None
         snaps = snapshots.select(*HELD_STATE.fieldNames())
         snaps = snaps.unionByName(self._read_state("held", HELD_STATE, batch_id - 1))
         if last_done is not None:
@@ -259,6 +262,8 @@ class DynamicIngest:
         if not final:
             newest = [latest_micros(snaps, "poll_ts"), latest_micros(self.registry(), "poll_ts")]
             whole = F.unix_micros("poll_ts") < F.lit(None if None in newest else min(newest))
+            if self.complete_until is not None:
+                whole = F.coalesce(whole, F.lit(False)) | (F.unix_micros("poll_ts") <= self.complete_until)
         self._write(snaps.where(~F.coalesce(whole, F.lit(False))), self.layout.state("held", batch_id))
         snaps = snaps.where(whole)
         polls = materialize(prog.indexed_polls(snaps))
@@ -332,9 +337,8 @@ class DynamicIngest:
 
         # 3-4. watermark at each poll of the batch, quarantine and lateness
         processed = read.where(has_event_time())
-        grid = prog.poll_grid(descriptors, polls, carried=True)
-        progress = prog.progress_grid(grid, processed, carried=prev.where(F.col("discovered_at").isNotNull()))
-        wm = materialize(prog.watermarks(progress))
+        carried = prev.where(F.col("discovered_at").isNotNull())
+        wm = materialize(prog.watermark_series(descriptors, polls, processed, carried))
         judged = prog.judge(processed, wm)
         self._write(rec.rejected(read, keep=("batch_poll",)), self.layout.batch_output("quarantine", batch_id))
         self._write(
@@ -463,6 +467,7 @@ def replay(spark: SparkSession, root: str, layout: IngestLayout, outputs: Sequen
         records=ArchiveRangeReader(tables.raw_records),
         committed_offsets=tables.committed_offsets,
         outputs=outputs,
+        complete_until=latest_micros(tables.partition_meta(), "poll_ts"),
     )
     snapshots = table_stream(spark, table_path(root, "partition_meta"))
     start(spark, snapshots, job, f"{layout.root}/checkpoint", available_now=True).awaitTermination()

@@ -10,12 +10,12 @@ import inspect
 
 import pytest
 
-from fanin.plans import audit_jobs, discovery_jobs, log_jobs, progress_jobs, replay_jobs
+from fanin.plans import audit_jobs, coverage_jobs, discovery_jobs, log_jobs, progress_jobs, replay_jobs
 
 from conftest import folder
 from oracle import assert_same
 
-MODULES = (discovery_jobs, replay_jobs, progress_jobs, audit_jobs, log_jobs)
+MODULES = (discovery_jobs, replay_jobs, progress_jobs, audit_jobs, log_jobs, coverage_jobs)
 
 
 def _pairs():
