@@ -27,8 +27,10 @@ from fanin.functions.columns import (
 from fanin.operators import progress as prog
 from fanin.operators import registry
 from fanin.operators.joins import bounded_broadcast, interval_lookup, latest_micros, materialize
+from fanin.operators.windows import log_report
 from fanin.plans.context import Replay
 from fanin.plans.oracle_views import PROGRESS_CTES, REPLAY_CTES, with_ctes
+from fanin.session import run_dir
 
 DEFAULT_IDLE_HOURS = 6.0
 
@@ -306,8 +308,11 @@ def open_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def group_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each emitted window with its report line, which also goes to a log of text files in a new folder."""
     emitted = dynamic_topic_ingest(spark, root)
-    return emitted.withColumn("line", report_line("group_key", "n_records"))
+    report = materialize(emitted.withColumn("line", report_line("group_key", "n_records")))
+    log_report(report, run_dir(spark, "group-report"))
+    return report
 
 
 def watermark_holdback(spark: SparkSession, root: str) -> DataFrame:
