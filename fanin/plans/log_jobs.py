@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -13,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fanin import schemas
 from fanin.functions.columns import is_valid_utf8
+from fanin.functions.payloads import JSON_TYPES, as_utf8, json_object
 from fanin.operators import discovery
 from fanin.operators import records as rec
 from fanin.operators.joins import bounded_broadcast, interval_lookup, materialize
@@ -189,70 +188,15 @@ def compacted_topic_state(spark: SparkSession, root: str) -> DataFrame:
     return advance_state(tables.raw_records().join(compacted, "topic", "left_semi"), run_dir(spark, "compacted-topic-state"))
 
 
-# A mark, string, number or word of JSON, after white space.
-JSON_TOKEN = re.compile(
-    r'[ \t\r\n]*(?:([{}\[\],:])|("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+")'
-    r"|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)|(true|false|null))"
-)
-JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", dict: "object", list: "array", type(None): "null"}
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def deep_members(text: str) -> dict[str, str]:
-    """The top-level names of one JSON object with their types, however deep it is nested. Raises ValueError for other texts."""
-    found: dict[str, str] = {}
-    closers, place, wanted, name = [], 0, "value", None
-    while token := JSON_TOKEN.match(text, place):
-        place, (mark, string, number, word) = token.end(), token.groups()
-        kind = "string" if string is not None else "number" if number else {"null": "null", None: None}.get(word, "boolean")
-        if wanted == "colon" and mark == ":":
-            wanted = "value"
-        elif wanted in ("name", "name or end") and string is not None:
-            name, wanted = string, "colon"
-        elif wanted in ("value", "value or end") and (kind or mark in ("{", "[")):
-            if len(closers) == 1:
-                found[json.loads(name)] = kind or ("object" if mark == "{" else "array")
-            if mark:
-                closers.append("}" if mark == "{" else "]")
-                if closers == ["]"]:
-                    break  # not an object
-                wanted = "name or end" if mark == "{" else "value or end"
-            else:
-                wanted = "comma or end"
-        elif wanted == "comma or end" and mark == "," and closers:
-            wanted = "name" if closers[-1] == "}" else "value"
-        elif wanted.endswith("or end") and closers and mark == closers[-1]:
-            closers.pop()
-            wanted = "comma or end"
-            if not closers:
-                if text[place:].strip(" \t\r\n"):
-                    break
-                return found
-        else:
-            break
-    raise ValueError("not one JSON object")
-
-
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and topic: how many objects have each (field, type), and in a row without a field how many objects there are."""
     for batch in batches:
         counts: Counter = Counter()
         for topic, value in zip(batch["topic"].to_pylist(), batch["value"].to_pylist(), strict=True):
-            try:
-                try:
-                    parsed = json.loads(value.decode(), parse_constant=_refuse, parse_int=float)
-                    found = {name: JSON_TYPES[type(v)] for name, v in parsed.items()} if isinstance(parsed, dict) else None
-                except RecursionError:
-                    found = deep_members(value.decode())
-            except ValueError:
-                continue
+            found = json_object(value)
             if found is not None:
                 counts[topic, None, None] += 1
-                # a lone surrogate has no UTF-8 form
-                counts.update((topic, name.encode("utf-8", "replace").decode(), kind) for name, kind in found.items())
+                counts.update((topic, as_utf8(name), JSON_TYPES[type(v)]) for name, v in found.items())
         rows = [(*key, n) for key, n in counts.items()]
         columns = zip(*rows, strict=True) if rows else ([], [], [], [])
         types = (pa.string(), pa.string(), pa.string(), pa.int64())

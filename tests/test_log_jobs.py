@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
-import random
 
 from fanin import schemas
 from fanin.plans import log_jobs
@@ -56,29 +54,3 @@ def test_payload_fields(spark, scratch_dir):
         ("b", "object"): (1, 5),
         ("b", "boolean"): (1, 5),
     }
-
-
-def test_deeply_nested_objects_are_read_like_others():
-    rng = random.Random(1)
-
-    def expected(text):
-        try:
-            value = json.loads(text, parse_constant=log_jobs._refuse, parse_int=float)
-        except ValueError:
-            return None
-        return {k: log_jobs.JSON_TYPES[type(v)] for k, v in value.items()} if isinstance(value, dict) else None
-
-    def found(text):
-        try:
-            return log_jobs.deep_members(text)
-        except ValueError:
-            return None
-
-    whole = json.dumps({"a": [1, {"b": None}], "c\n": "x\\\"é", "d": {}, "e": -2.5e-7, "f": True, "": "1"})
-    for _ in range(5_000):  # deliberately corrupted texts
-        text = whole
-        for _ in range(rng.randint(0, 2)):
-            place = rng.randrange(len(text) + 1)
-            text = text[:place] + rng.choice(["", *',"{}[]:10-.\\ e']) + text[place + rng.randint(0, 1) :]
-        assert found(text) == expected(text), text
-    assert found('{"a":' + "[" * 100_000 + "]" * 100_000 + ',"b":1}') == {"a": "array", "b": "number"}
