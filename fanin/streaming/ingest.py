@@ -165,13 +165,18 @@ class JudgedBatch:
     """What one micro-batch read.
 
     ``records`` has each record read, once, with the payload columns asked for, the poll it was read at
-    (``batch_poll``) and whether it was ``late`` (null without a create time). It is computed when used.
+    (``batch_poll``) and whether it was ``late`` (null without a create time). With payload columns, it is computed when used.
     ``watermark`` is the event time reached, in microseconds: windows that end by then are closed.
+    ``polls`` has the batch's polls in order (``poll_ts``, ``i`` from 0), ``descriptors`` the partitions discovered
+    at them, and ``windows`` the windows they closed (``n_records``, ``closed_at``).
     """
 
     number: int
     records: DataFrame
     watermark: int | None
+    polls: DataFrame
+    descriptors: DataFrame
+    windows: DataFrame
 
 
 class BatchOutput(Protocol):
@@ -334,6 +339,8 @@ class DynamicIngest:
             read, F.col("offset"), intervals, keys=["topic", "partition"], payload=["first_poll"], how="left"
         ).withColumn("batch_poll", F.greatest("discovered_at", "first_poll", ts_from_micros(first_poll))).drop("first_poll")
         with_payload, read = read, materialize(read.drop(*payload))
+        if not payload:
+            with_payload = read
 
         # 3-4. watermark at each poll of the batch, quarantine and lateness
         processed = read.where(has_event_time())
@@ -377,7 +384,8 @@ class DynamicIngest:
             "closed_at",
         )
         self._write(emitted, self.layout.batch_output("windows", batch_id))
-        win.log_report(self.spark.read.schema(emitted.schema).parquet(self.layout.batch_output("windows", batch_id)), self.layout.batch_output("log", batch_id))
+        emitted = self.spark.read.schema(emitted.schema).parquet(self.layout.batch_output("windows", batch_id))
+        win.log_report(emitted, self.layout.batch_output("log", batch_id))
         self._write(
             windows.where(F.col("closed_at").isNull()).select(*PENDING_STATE.fieldNames()),
             self.layout.state("pending", batch_id),
@@ -393,7 +401,7 @@ class DynamicIngest:
             reached = latest_micros(wm, "watermark_after")
             judged = prog.judge(with_payload, wm).withColumn("late", F.when(has_event_time(), F.col("late")))
             for output in self.outputs:
-                output.write(JudgedBatch(batch_id, judged, reached))
+                output.write(JudgedBatch(batch_id, judged, reached, polls, new, emitted))
 
         last_poll = latest_micros(polls, "poll_ts")
         nxt = state.join(per, ["topic", "partition"], "left").select(
