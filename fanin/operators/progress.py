@@ -166,7 +166,7 @@ def watermark_series(
     until = F.coalesce(F.lead("i").over(by_partition) - 1, F.lit(n_polls - 1).cast("long"))
     reached = F.max("_value").over(by_partition.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     held = start.unionByName(moves).select(until.alias("i"), reached.alias("_value"))
-    held = held.groupBy("i").agg(F.min("_value").alias("_value"))
+    held = materialize(held.groupBy("i").agg(F.min("_value").alias("_value")))  # the one pass over the records
 
     # The least value held until poll i or later, over slices of the polls so that no task sorts them all.
     every = polls_i.select("i").unionByName(polls_i.where("i = 0").select((F.col("i") - 1).alias("i")))

@@ -25,6 +25,7 @@ from fanin.functions.columns import (
     window_start,
 )
 from fanin.operators import progress as prog
+from fanin.operators import records as rec
 from fanin.operators import registry
 from fanin.operators.joins import bounded_broadcast, interval_lookup, latest_micros, materialize
 from fanin.operators.windows import log_report
@@ -205,11 +206,16 @@ class StreamReplay(Replay):
         return materialize(prog.indexed_polls(self.partition_meta.select("poll_ts")))
 
     @cached_property
-    def arrivals_all(self) -> DataFrame:
-        """Admitted records with ``batch_poll`` (null when read after the last poll)."""
-        adm = self.admitted("timestamp", "timestampType", keep=("discovered_at",))
+    def reads(self) -> DataFrame:
+        """Admitted records, copies included, with ``batch_poll`` (null when read after the last poll)."""
+        adm = self.admitted("timestamp", "timestampType", keep=("discovered_at",), once=False)
         return prog.arrival_batches(adm, self.listing, how="left")
 
+    @cached_property
+    def arrivals_all(self) -> DataFrame:
+        """Like ``reads``, each record once."""
+        return rec.distinct_records(self.reads)
+
     @cached_property
     def arrivals(self) -> DataFrame:
         return self.arrivals_all.where(F.col("batch_poll").isNotNull())
@@ -221,8 +227,7 @@ class StreamReplay(Replay):
     @cached_property
     def deliveries(self) -> DataFrame:
         """Like ``processed``, but with copies: enough for a maximum, and free of a record shuffle."""
-        adm = self.admitted("timestamp", "timestampType", keep=("discovered_at",), once=False)
-        return prog.arrival_batches(adm.where(has_event_time()), self.listing)
+        return self.reads.where(F.col("batch_poll").isNotNull() & has_event_time())
 
     @cached_property
     def progress(self) -> DataFrame:
