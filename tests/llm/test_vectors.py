@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
-from fanin.llm import vector_dedup
+from fanin.llm import graph, vector_dedup
 from fanin.llm.graph import components
+from plans_util import plan_text
 
 
 def test_linked_vectors(spark):
@@ -30,3 +31,16 @@ def test_components(spark):
     chain = [(i, i + 1) for i in range(100, 140)] + [(7, 3), (3, 9), (200, 200)]
     found = {r.id: r.component for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert found == {**{i: 100 for i in range(100, 141)}, 3: 3, 7: 3, 9: 3}
+
+
+def test_few_links_are_searched_without_a_shuffle(spark, monkeypatch):
+    """Each pass over links that fit into one partition stays there; more links give the same components."""
+    links = spark.createDataFrame([(i, i + 1) for i in range(30)] * 2 + [(50, i) for i in range(60, 80)], "a long, b long")
+    plans, cut = [], graph.cut
+    monkeypatch.setattr(graph, "cut", lambda rows: plans.append(plan_text(rows)) or cut(rows))
+    for size, shuffled in ((graph.PARTITION, False), (20, True)):
+        monkeypatch.setattr(graph, "PARTITION", size)
+        plans.clear()
+        found = [(r.id, r.component) for r in components(links).collect()]
+        assert sorted(found) == [(i, 0) for i in range(31)] + [(i, 50) for i in (50, *range(60, 80))]
+        assert any("Exchange" in plan for plan in plans) == shuffled
